@@ -10,6 +10,7 @@ import pytest
 
 from civicflow.plans import census as C
 from civicflow.plans import checks as K
+from civicflow.plans import delivery as D
 from tests.oracle import assert_same
 
 CASES = [
@@ -64,3 +65,21 @@ CASES = [
 def test_job_matches_sql(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)
     assert_same(job(spark, data_dir), data_dir, sql)
+
+
+DELIVERY_CASES = [
+    (D.write_latest_snapshot, D.WRITE_LATEST_SNAPSHOT_SQL),
+    (D.write_history_partitioned, D.WRITE_HISTORY_SQL),
+    (D.write_single_file_outputs, D.WRITE_SINGLE_FILE_SQL),
+    (D.write_per_batch_folders, D.WRITE_PER_BATCH_SQL),
+    (D.quarantine_bad_rows, D.QUARANTINE_SQL),
+    (D.table_as_of, D.TABLE_AS_OF_SQL),
+    (D.incremental_drop_load, D.INCREMENTAL_LOAD_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", DELIVERY_CASES, ids=[j.__name__ for j, _ in DELIVERY_CASES])
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_delivery_job_matches_sql(spark, request, which, job, sql):
+    data_dir = request.getfixturevalue(which)
+    assert_same(job(spark, data_dir), data_dir, sql)
