@@ -149,3 +149,61 @@ def write_per_batch(
             paths.rename(spark, src, targets[bid])
     paths.remove_own(spark, staging)
     return None
+
+
+def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], fmt: str = "parquet",
+                       options: Mapping[str, str] | None = None, emptied: Sequence[str] = ()) -> list[str]:
+    """Replace only the partition folders ``df`` holds (plus ``emptied`` ones), staged.
+
+    The new partitions are written to a staging folder first; each is then swapped in for
+    the current folder, which is moved to ``<parent>/_replaced``. A failure while writing
+    leaves every partition as it was. ``emptied`` names partition folders (relative, e.g.
+    ``load_date=2026-01-15``) that lose all their rows and are moved aside. Returns the
+    relative folder names replaced.
+    """
+    spark = df.sparkSession
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    staged = f"{parent}/_staging/{name}-{paths.stamp()}"
+    try:
+        _writer(df, fmt, "errorifexists", list(partition_by), options).save(staged)
+    except Exception:
+        paths.remove_own(spark, staged)
+        raise
+    replaced = []
+    aside = f"{parent}/_replaced/{name}-{paths.stamp()}"
+
+    def leaves(root: str, depth: int) -> list[str]:
+        level = [root]
+        for _ in range(depth):
+            level = [d for x in level for d in paths.list_dirs(spark, x)]
+        return level
+
+    for new in leaves(staged, len(partition_by)):
+        rel = new.split(staged.rsplit("/", 1)[-1], 1)[-1].lstrip("/")
+        target = f"{path}/{rel}"
+        if paths.exists(spark, target):
+            paths.rename(spark, target, f"{aside}/{rel}")
+        paths.rename(spark, new, target)
+        replaced.append(rel)
+    for rel in emptied:
+        if rel not in replaced and paths.exists(spark, f"{path}/{rel}"):
+            paths.rename(spark, f"{path}/{rel}", f"{aside}/{rel}")
+            replaced.append(rel)
+    paths.remove_own(spark, staged)
+    return replaced
+
+
+def drop_superseded_loads(spark, path: str, fmt: str, schema, batch: str = BATCH, load_col: str = "load_date") -> list[str]:
+    """Keep, for each batch id, only the rows of its latest load in a history partitioned by
+    load; only the load partitions that hold superseded rows are rewritten (staged)."""
+    hist = spark.read.format(fmt).schema(schema).load(path)
+    latest = broadcast_if_small(hist.groupBy(batch).agg(F.max(load_col).alias("__latest")))
+    tagged = hist.join(latest, batch).withColumn("__keep", F.col(load_col) == F.col("__latest"))
+    stale = [r[0] for r in tagged.where(~F.col("__keep")).select(load_col).distinct().collect()]
+    if not stale:
+        return []
+    keep = tagged.where(F.col(load_col).isin(stale) & F.col("__keep")).drop("__latest", "__keep")
+    kept_loads = {r[0] for r in keep.select(load_col).distinct().collect()}
+    emptied = [f"{load_col}={v}" for v in stale if v not in kept_loads]
+    cols = [c for c in keep.columns if c != load_col] + [load_col]
+    return replace_partitions(keep.select(*cols), path, [load_col], fmt, emptied=emptied)

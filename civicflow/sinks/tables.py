@@ -173,15 +173,27 @@ def upsert(
     keys = [keys] if isinstance(keys, str) else list(keys)
     if not keys:
         raise ValueError("an upsert needs a key")
-    spark = source.sparkSession
     order = ([batch] if batch else []) + list(order_by)
-    src = dedupe_batches(source, keys, order, batch)
+    merge_deduplicated(dedupe_batches(source, keys, order, batch), path, keys, compact)
+
+
+def merge_deduplicated(src: DataFrame, path: str, keys: Sequence[str], compact: bool = True) -> None:
+    """Merge an already deduplicated source into the table (see :func:`merge_rows`), staged.
+
+    A missing table is created from the source. After a merge into an existing table it is
+    compacted when it holds more than 500 files.
+    """
+    spark = src.sparkSession
+    keys = [keys] if isinstance(keys, str) else list(keys)
     current = open_table(spark, path)
     if current is None:
         write_staged(src, path)
         return
     src = check_schema(src, current)
-    write_staged(merge_rows(current, src, keys), path)
+    if src.isEmpty():
+        log.info("%s: nothing to merge, files left as they are", path)
+    else:
+        write_staged(merge_rows(current, src, keys), path)
     if compact:
         compact_if_needed(spark, path, keys)
 
@@ -240,3 +252,12 @@ def compact_if_needed(spark: SparkSession, path: str, keys: Sequence[str], thres
     log.info("%s: %d files, compacting", path, n)
     compact(spark, path, keys)
     return True
+
+
+def describe(spark: SparkSession, root: str, names: Sequence[str]) -> DataFrame:
+    """Whether each named table exists under ``root`` and how many rows it holds (0 if absent)."""
+    rows = []
+    for name in names:
+        t = open_table(spark, table_path(root, name))
+        rows.append((name, t is not None, t.count() if t is not None else 0))
+    return spark.createDataFrame(rows, "table_name string, present boolean, rows bigint")

@@ -67,6 +67,19 @@ def expand(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(fs.makeQualified(s.getPath()).toString() for s in found)
 
 
+def decoded(uri: F.Column) -> F.Column:
+    """A file URI reported by the scan, percent-decoded (a literal ``+`` stays itself)."""
+    return F.url_decode(F.regexp_replace(uri, r"\+", "%2B"))
+
+
+def _same_form(uri: str) -> str:
+    return re.sub(r"^file:/+", "file:/", uri)
+
+
+def _scan_path() -> F.Column:
+    return F.regexp_replace(decoded(F.col("_metadata.file_path")), r"^file:/+", "file:/")
+
+
 def read_file(spark: SparkSession, path: str, fmt: str, options: Mapping[str, str] | None = None, schema=None) -> DataFrame:
     """Read one path in any Spark format with pass-through reader options.
 
@@ -140,14 +153,14 @@ def read_periods(
             if f.name in types and types[f.name] != f.dataType:
                 raise ConflictingTypes(f"column {f.name!r} is {types[f.name]} in one file and {f.dataType} in another")
             types[f.name] = f.dataType
-    ids = F.create_map(*[x for kv in files.items() for x in (F.lit(kv[0]), F.lit(kv[1]))])
+    ids = F.create_map(*[x for kv in files.items() for x in (F.lit(_same_form(kv[0])), F.lit(kv[1]))])
     parts = []
     for key, group in groups.items():
         df = spark.read.format(fmt).options(**opts).schema(schemas[key]).load(group)
-        extra = [F.element_at(ids, F.col("_metadata.file_path")).alias(BATCH)]
+        extra = [F.element_at(ids, _scan_path()).alias(BATCH)]
         if provenance:
             extra += [
-                F.col("_metadata.file_name").alias("file_name"),
+                decoded(F.col("_metadata.file_name")).alias("file_name"),
                 F.col("_metadata.file_size").alias("file_size"),
                 F.col("_metadata.file_modification_time").alias("file_modified"),
             ]
@@ -162,7 +175,7 @@ def with_provenance(df: DataFrame) -> DataFrame:
     """Add the source file's name, size and modification time; call it right at the scan."""
     return df.select(
         "*",
-        F.col("_metadata.file_name").alias("file_name"),
+        decoded(F.col("_metadata.file_name")).alias("file_name"),
         F.col("_metadata.file_size").alias("file_size"),
         F.col("_metadata.file_modification_time").alias("file_modified"),
     )

@@ -83,3 +83,7 @@ DELIVERY_CASES = [
 def test_delivery_job_matches_sql(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)
     assert_same(job(spark, data_dir), data_dir, sql)
+
+
+# Jobs checked here; the entry point's own tests cover the rest.
+COVERED = {j.__name__ for j, _ in CASES + DELIVERY_CASES}
