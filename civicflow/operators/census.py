@@ -6,17 +6,20 @@ statistics start from the effective counts.
 
 Scale: the only joins here are with the file manifest, which is small by nature and
 broadcast after a size check. The choice of the winning delivery is one hash aggregation
-keyed on (period, cod_ine, sexo) with a ``max`` over a (received_at, file_name, persons)
-struct, so partial aggregation runs before the shuffle and a hot province does not put its
-rows in one task.
+keyed on (period, cod_ine, sexo) over a single numeric value that packs the file's arrival
+rank with the count, so partial aggregation runs before the shuffle and a hot province does
+not put its rows in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicflow.functions.parsing import (
+    SEX_LABELS,
     TOTAL_LABEL,
     code_prefix,
     is_nine_digit_code,
@@ -71,6 +74,24 @@ def valid_rows(std: DataFrame) -> DataFrame:
     return std.where(is_nine_digit_code("cod_ine") & F.col("sexo").isNotNull() & F.col("persons").isNotNull())
 
 
+# Packs (file arrival rank, count) into one decimal so the winning delivery is chosen by a
+# plain numeric max, which Spark runs as a hash aggregation; counts are below 10^19.
+_RANK_SCALE = Decimal(10**19)
+
+
+def ranked_manifest(files: DataFrame) -> DataFrame:
+    """The manifest with each file's arrival rank (received_at, then file name)."""
+    w = Window.orderBy(F.col("received_at").asc_nulls_first(), "file_name")
+    ranked = files.select(
+        "file_name",
+        F.col("period").cast("int").alias("period"),
+        "revision",
+        "received_at",
+        F.row_number().over(w).alias("file_rank"),
+    )
+    return broadcast_if_small(ranked)
+
+
 def effective_counts(rows: DataFrame, files: DataFrame) -> DataFrame:
     """The clean count per (period, cod_ine, sexo).
 
@@ -78,17 +99,37 @@ def effective_counts(rows: DataFrame, files: DataFrame) -> DataFrame:
     (file name breaking ties) wins, and its largest value is taken. Corrected later
     deliveries therefore replace earlier counts only for the keys they contain.
     """
-    valid = valid_rows(standardized(rows, files).drop("nombre"))
-    best = valid.groupBy("period", "cod_ine", "sexo").agg(
-        F.max(F.struct("received_at", "source_file", "persons")).alias("w")
+    m = ranked_manifest(files)
+    typed = rows.join(m, rows["source_file"] == m["file_name"], "left").select(
+        "period",
+        "file_rank",
+        code_prefix("municipio").alias("cod_ine"),
+        standard_sex("sexo").alias("sexo"),
+        parse_count("total").alias("persons"),
+    )
+    valid = valid_rows(typed)
+    # Fixed-width keys: a valid code is nine ASCII digits and the sex is one of three
+    # labels, so the aggregation hashes two numbers instead of two strings.
+    sex_code = F.array_position(F.array(*[F.lit(x) for x in SEX_LABELS]), F.col("sexo")).cast("tinyint")
+    packed = (F.col("file_rank").cast("decimal(38,0)") * F.lit(_RANK_SCALE) + F.col("persons")).cast("decimal(38,0)")
+    best = valid.groupBy(
+        "period", F.col("cod_ine").cast("bigint").alias("code"), sex_code.alias("sex")
+    ).agg(F.max(packed).alias("w"))
+    decoded = best.select(
+        "period",
+        F.lpad(F.col("code").cast("string"), 9, "0").alias("cod_ine"),
+        F.element_at(F.array(*[F.lit(x) for x in SEX_LABELS]), F.col("sex").cast("int")).alias("sexo"),
+        F.floor(F.col("w") / F.lit(_RANK_SCALE)).cast("int").alias("file_rank"),
+        (F.col("w") % F.lit(_RANK_SCALE)).cast("bigint").alias("persons"),
     )
-    return best.select(
+    names = m.select("file_rank", F.col("file_name").alias("source_file"))
+    return decoded.join(names, "file_rank").select(
         "period",
         F.substring("cod_ine", 1, 2).alias("prov_code"),
         "cod_ine",
         "sexo",
-        F.col("w.persons").alias("persons"),
-        F.col("w.source_file").alias("source_file"),
+        "persons",
+        "source_file",
     )
 
 
