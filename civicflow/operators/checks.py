@@ -1,8 +1,7 @@
 """Data checks between snapshots and within one snapshot.
 
-Joins on composite text keys never match NULL parts. Rows with a NULL key part are split
-off before the join and passed through unmatched: otherwise they all hash to the same
-shuffle partition, and a key column that is NULL in many rows would put them in one task.
+Joins on composite text keys never match NULL parts; such rows get a spread sentinel key
+(see :mod:`civicflow.operators.joins`) so they cannot pile up in one shuffle partition.
 """
 
 from __future__ import annotations
@@ -14,19 +13,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicflow.functions.parsing import MEN_LABEL, TOTAL_LABEL, WOMEN_LABEL, parse_decimal
+from civicflow.operators.joins import join_never_null
 
 log = logging.getLogger(__name__)
 
 REQUIRED_COLUMNS = ("provincia", "municipio", "sexo", "total")
 
 
-def _split_null_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    complete = F.lit(True)
-    for k in keys:
-        complete = complete & F.col(k).isNotNull()
-    return df.where(complete), df.where(~complete)
-
-
 def align_snapshots(
     old: DataFrame, new: DataFrame, keys: Sequence[str], measure: str = "total",
     old_name: str = "total_old", new_name: str = "total_new",
@@ -38,14 +31,7 @@ def align_snapshots(
     keys = list(keys)
     o = old.select(*keys, F.col(measure).alias(old_name))
     n = new.select(*keys, F.col(measure).alias(new_name))
-    o_ok, o_null = _split_null_keys(o, keys)
-    n_ok, n_null = _split_null_keys(n, keys)
-    joined = o_ok.join(n_ok, keys, "full_outer")
-    return (
-        joined.unionByName(o_null.withColumn(new_name, F.lit(None).cast(n.schema[new_name].dataType)))
-        .unionByName(n_null.withColumn(old_name, F.lit(None).cast(o.schema[old_name].dataType)))
-        .select(*keys, old_name, new_name)
-    )
+    return join_never_null(o, n, keys, "full_outer").select(*keys, old_name, new_name)
 
 
 def snapshot_diff(
@@ -75,14 +61,11 @@ def attach_parts(
     NULL there, and keys without a total row are absent.
     """
     keys = list(keys)
-    tot = df.where(F.col(category) == total).select(*keys, F.col(measure).alias(total_name))
-    ok, nulls = _split_null_keys(tot, keys)
-    out = ok
+    out = df.where(F.col(category) == total).select(*keys, F.col(measure).alias(total_name))
     for label, name in parts:
         part = df.where(F.col(category) == label).select(*keys, F.col(measure).alias(name))
-        out = out.join(part, keys, "left")
-        nulls = nulls.withColumn(name, F.lit(None).cast(part.schema[name].dataType))
-    return out.unionByName(nulls)
+        out = join_never_null(out, part, keys, "left")
+    return out
 
 
 def reconcile_totals(

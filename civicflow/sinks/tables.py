@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicflow.operators.joins import join_never_null
 from civicflow.operators.transforms import latest_per_key
 from civicflow.sinks import paths
 
@@ -115,33 +116,23 @@ def overwrite(df: DataFrame, path: str) -> None:
     write_staged(df, path)
 
 
-def _split_null_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    complete = F.lit(True)
-    for k in keys:
-        complete = complete & F.col(k).isNotNull()
-    return df.where(complete), df.where(~complete)
-
-
 def merge_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Upsert result of a deduplicated ``source`` into ``target`` (pure DataFrame function).
 
     Every target row whose key equals a source key is replaced whole by the source row (so
     repeated target keys become identical copies), source rows matching nothing are
     inserted, and other target rows stay. Keys compare with ``=``: a key with a NULL part
-    never matches, so such source rows are always inserted. One full outer join does it; NULL
-    keys bypass the join, so they cannot pile up in one shuffle partition.
+    never matches, so such source rows are always inserted. One full outer join does it, with
+    NULL-part keys spread over the shuffle rather than hashed to one partition.
     """
     keys = list(keys)
     cols = target.columns
-    t_ok, t_null = _split_null_keys(target, keys)
-    s_ok, s_null = _split_null_keys(source.select(*cols), keys)
-    s = s_ok.select(*keys, *[F.col(c).alias(f"__s_{c}") for c in cols if c not in keys], F.lit(True).alias("__s"))
-    j = t_ok.join(s, keys, "full_outer")
-    merged = j.select(*[
+    s = source.select(*keys, *[F.col(c).alias(f"__s_{c}") for c in cols if c not in keys], F.lit(True).alias("__s"))
+    j = join_never_null(target, s, keys, "full_outer")
+    return j.select(*[
         F.col(c) if c in keys else F.when(F.col("__s"), F.col(f"__s_{c}")).otherwise(F.col(c)).alias(c)
         for c in cols
     ])
-    return merged.unionByName(t_null).unionByName(s_null)
 
 
 def dedupe_batches(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column], batch: str | None = None) -> DataFrame:
@@ -150,8 +141,11 @@ def dedupe_batches(df: DataFrame, keys: Sequence[str], order_by: Sequence[str |
     keys = list(keys)
     if batch is None:
         return latest_per_key(df, keys, order_by)
-    ok, nulls = _split_null_keys(df, keys)
-    return latest_per_key(ok, keys, order_by).unionByName(latest_per_key(nulls, [*keys, batch], order_by))
+    complete = F.lit(True)
+    for k in keys:
+        complete = complete & F.col(k).isNotNull()
+    tagged = df.withColumn("__null_batch", F.when(~complete, F.col(batch)))
+    return latest_per_key(tagged, [*keys, "__null_batch"], order_by).drop("__null_batch")
 
 
 def upsert(

@@ -75,6 +75,7 @@ DELIVERY_CASES = [
     (D.quarantine_bad_rows, D.QUARANTINE_SQL),
     (D.table_as_of, D.TABLE_AS_OF_SQL),
     (D.incremental_drop_load, D.INCREMENTAL_LOAD_SQL),
+    (K.data_quality_scorecard, D.DATA_QUALITY_SCORECARD_SQL),
 ]
 
 
