@@ -118,4 +118,9 @@ def nfc(text: str | Column) -> Column:
     global _nfc_udf
     if _nfc_udf is None:
         _nfc_udf = _make_nfc_udf()
-    return _nfc_udf(_col(text))
+    t = _col(text)
+    # Text made only of Latin-1 characters is already NFC: none of them is a combining mark
+    # or changes under normalisation. Only other values cross to Python; the rest travel as
+    # NULLs, which cost a bit each in the Arrow batch.
+    needs = t.rlike(r"[^\x{0}-\x{FF}]")
+    return F.coalesce(_nfc_udf(F.when(needs, t)), t)
