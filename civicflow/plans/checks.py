@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicflow.functions.parsing import file_id_of, parse_decimal
+from civicflow.functions.parsing import code_prefix, file_id_of, is_nine_digit_code, name_after_code, parse_decimal
 from civicflow.operators import checks, quality, transforms
 from civicflow.operators.census import manifest
 from civicflow.sources.catalog import load
@@ -324,3 +324,44 @@ FROM diffk d
 LEFT JOIN ok ON ok.provincia = d.provincia AND ok.municipio = d.municipio AND ok.sexo = d.sexo
 LEFT JOIN nk ON nk.provincia = d.provincia AND nk.municipio = d.municipio AND nk.sexo = d.sexo
 """
+
+
+def delivery_lateness_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each file arrived after its period, and whether it came out of period order."""
+    return quality.delivery_lateness(_rows(spark, data_dir), load(spark, data_dir, "padron_files"))
+
+
+def name_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Municipality names spelled several ways within one period's deliveries."""
+    rows = _rows(spark, data_dir)
+    m = manifest(load(spark, data_dir, "padron_files")).select(F.col("file_name").alias("source_file"), "period")
+    raw = F.when(F.instr("municipio", " ") > 0, F.expr("substr(municipio, instr(municipio, ' ') + 1)"))
+    named = rows.join(m, "source_file", "left").select(
+        "period",
+        code_prefix("municipio").alias("cod_ine"),
+        raw.alias("raw_name"),
+        name_after_code("municipio").alias("nombre"),
+    ).where(is_nine_digit_code("cod_ine") & F.col("raw_name").isNotNull())
+    return quality.name_spelling_variants(named)
+
+
+DELIVERY_LATENESS_SQL = """
+SELECT f.file_name, CAST(f.period AS INTEGER) AS period, f.revision, f.received_at, coalesce(c.n, 0) AS rows,
+       date_diff('day', make_date(CAST(f.period AS INTEGER), 12, 31), CAST(timezone('UTC', f.received_at) AS DATE)) AS days_after_period,
+       coalesce((SELECT min(g.received_at) FROM padron_files g WHERE CAST(g.period AS INTEGER) > CAST(f.period AS INTEGER)) < f.received_at, false)
+         AS after_later_period
+FROM padron_files f LEFT JOIN (SELECT source_file, count(*) AS n FROM padron_rows GROUP BY source_file) c
+  ON c.source_file = f.file_name
+"""
+
+NAME_SPELLING_VARIANTS_SQL = r"""
+WITH n AS (
+  SELECT CAST(f.period AS INTEGER) AS period, split_part(r.municipio, ' ', 1) AS cod_ine,
+         substr(r.municipio, strpos(r.municipio, ' ') + 1) AS raw_name,
+         NULLIF(nfc_normalize(regexp_replace(trim(substr(r.municipio, strpos(r.municipio, ' ') + 1)), ' {2,}', ' ', 'g')), '') AS nombre
+  FROM padron_rows r LEFT JOIN padron_files f ON f.file_name = r.source_file
+  WHERE strpos(r.municipio, ' ') > 0 AND regexp_full_match(split_part(r.municipio, ' ', 1), '[0-9]{9}'))
+SELECT period, cod_ine, count(DISTINCT raw_name) AS raw_spellings, count(DISTINCT nombre) AS normalised_names,
+       list_sort(list(DISTINCT raw_name)) AS spellings
+FROM n GROUP BY period, cod_ine HAVING count(DISTINCT raw_name) > 1
+"""

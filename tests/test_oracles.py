@@ -57,6 +57,8 @@ CASES = [
     (K.duplicate_key_report, K.DUPLICATE_KEYS_SQL),
     (K.duplicate_deliveries, K.DUPLICATE_DELIVERIES_SQL),
     (K.target_vs_latest_diff, K.TARGET_VS_LATEST_SQL),
+    (K.delivery_lateness_report, K.DELIVERY_LATENESS_SQL),
+    (K.name_spelling_variants, K.NAME_SPELLING_VARIANTS_SQL),
 ]
 
 
