@@ -45,7 +45,7 @@ def parse_count(total: str | Column) -> Column:
 def parse_decimal(total: str | Column) -> Column:
     """Count text to DOUBLE as a plain decimal number: ``.`` is the decimal point.
 
-    This is how the shipped checks read totals (``16.932`` is 16.932). Surrounding spaces
+    This is how the standard checks read totals (``16.932`` is 16.932). Surrounding spaces
     are ignored; malformed text such as ``..``, ``-`` or ``1.234.567`` gives NULL instead of
     failing under ANSI mode.
     """
@@ -95,7 +95,7 @@ def file_id_of(file_name: str | Column) -> Column:
 
 
 def _make_nfc_udf():
-    # Built inside a function so the UDF is shipped to Python workers by value and does
+    # Built inside a function so the UDF is standard to Python workers by value and does
     # not require this package to be installed on every executor.
     def normalize_series(values: pd.Series) -> pd.Series:
         def one(v: str) -> str:

@@ -171,7 +171,7 @@ def cluster_municipality_trajectories(spark: SparkSession, data_dir: str) -> Dat
     return trajectory_shapes(_effective(spark, data_dir), load(spark, data_dir, "padron_files"))
 
 
-# --- Reference SQL of the jobs above (DuckDB dialect, tables registered as views) ---------
+# --- The same results as SQL statements (DuckDB dialect, tables registered as views) -----
 
 STANDARDIZED_ROWS_SQL = r"""
 SELECT r.source_file,

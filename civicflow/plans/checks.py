@@ -1,4 +1,4 @@
-"""Row-level jobs over the delivered rows: fields, filters, shipped checks and quality reports.
+"""Row-level jobs over the delivered rows: fields, filters, standard checks and quality reports.
 
 Each job reads its tables from ``data_dir``; the ``*_SQL`` constants state the same results
 in SQL for the test suite.
@@ -33,8 +33,8 @@ EXAMPLE_FIELDS = [
     {"name": "total_chars", "expression": "char_length(total)"},
 ]
 
-# The shipped filter: drop the total category, compared as exact text.
-SHIPPED_FILTER = "sexo != 'Ambos sexos'"
+# The standard filter: drop the total category, compared as exact text.
+TOTALS_EXCLUDED_FILTER = "sexo != 'Ambos sexos'"
 
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,12 +51,12 @@ def add_fields_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_rows_predicate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows kept by the shipped predicate that drops the total category."""
-    return transforms.filter_rows(_rows(spark, data_dir), SHIPPED_FILTER)
+    """Rows kept by the standard predicate that drops the total category."""
+    return transforms.filter_rows(_rows(spark, data_dir), TOTALS_EXCLUDED_FILTER)
 
 
 def coerce_total_to_number(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Text total cast to a number as the shipped checks do, with a zero default."""
+    """Text total cast to a number as the standard checks do, with a zero default."""
     rows = _rows(spark, data_dir)
     num = parse_decimal("total")
     return rows.select(*rows.columns, num.alias("total_num"), F.coalesce(num, F.lit(0.0)).alias("total_or_zero"))
@@ -87,7 +87,7 @@ def attach_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keys whose count text changed between 2024 and 2025 (the shipped change check)."""
+    """Keys whose count text changed between 2024 and 2025 (the standard change check)."""
     return checks.snapshot_diff(
         _file(spark, data_dir, OLD_FILE), _file(spark, data_dir, NEW_FILE), KEYS,
         old_name="total_2024", new_name="total_2025", default="0",
@@ -95,7 +95,7 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Municipalities whose 2025 total differs from men plus women (the shipped quality check)."""
+    """Municipalities whose 2025 total differs from men plus women (the standard quality check)."""
     return checks.reconcile_totals(_file(spark, data_dir, NEW_FILE))
 
 
@@ -110,7 +110,7 @@ def check_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def census_check_suite(spark: SparkSession, data_dir: str, sample: int = 5) -> DataFrame:
-    """The shipped checks between 2024 and 2025 with pass flags, logging failing samples.
+    """The standard checks between 2024 and 2025 with pass flags, logging failing samples.
 
     ``columns`` counts required columns missing from the new delivery (passes at 0),
     ``changes`` counts changed keys (passes above 0, as a delivery is expected to change)
@@ -186,7 +186,7 @@ def target_vs_latest_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.target_vs_latest_diff(load(spark, data_dir, "padron_tabla"), _file(spark, data_dir, NEW_FILE))
 
 
-# --- Reference SQL (DuckDB dialect, tables registered as views) ---------------------------
+# --- The same results as SQL statements (DuckDB dialect, tables registered as views) -----
 
 ADD_FIELDS_SQL = """
 SELECT source_file, provincia, municipio, sexo, trim(total) AS total, 'demography' AS domain,

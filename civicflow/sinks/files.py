@@ -23,7 +23,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicflow.session import broadcast_if_small
 from civicflow.sinks import paths
 
 BATCH = "file_id"
@@ -86,7 +85,8 @@ def write_files(
     if mode == "overwrite" and not parts:
         df = df.where(F.col(BATCH) == ids[-1])
     if mode == "overwrite" and parts:
-        last = broadcast_if_small(df.groupBy(*parts).agg(F.max(BATCH).alias("__last")))
+        # One row per partition value; adaptive execution broadcasts it when it is small.
+        last = df.groupBy(*parts).agg(F.max(BATCH).alias("__last"))
         cond = [df[c].eqNullSafe(last[c]) for c in parts]
         df = df.join(last, cond).where(df[BATCH] == last["__last"]).select(df["*"])
         options = {**(options or {}), "partitionOverwriteMode": "dynamic"}
@@ -197,7 +197,7 @@ def drop_superseded_loads(spark, path: str, fmt: str, schema, batch: str = BATCH
     """Keep, for each batch id, only the rows of its latest load in a history partitioned by
     load; only the load partitions that hold superseded rows are rewritten (staged)."""
     hist = spark.read.format(fmt).schema(schema).load(path)
-    latest = broadcast_if_small(hist.groupBy(batch).agg(F.max(load_col).alias("__latest")))
+    latest = hist.groupBy(batch).agg(F.max(load_col).alias("__latest"))
     tagged = hist.join(latest, batch).withColumn("__keep", F.col(load_col) == F.col("__latest"))
     stale = [r[0] for r in tagged.where(~F.col("__keep")).select(load_col).distinct().collect()]
     if not stale:
