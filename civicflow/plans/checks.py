@@ -186,6 +186,31 @@ def target_vs_latest_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.target_vs_latest_diff(load(spark, data_dir, "padron_tabla"), _file(spark, data_dir, NEW_FILE))
 
 
+# User expressions of every kind Spark SQL offers, evaluated in order over each delivery:
+# text, dates, arithmetic, JSON, conditionals and a window scoped to the delivered file.
+EXPRESSION_FIELDS = [
+    {"name": "cod_ine", "expression": "substring_index(municipio, ' ', 1)"},
+    {"name": "sexo_std", "expression": "initcap(lower(trim(sexo)))"},
+    {"name": "period", "expression": "CAST(regexp_extract(source_file, '([0-9]{4})', 1) AS INT)"},
+    {"name": "period_start", "expression": "make_date(period, 1, 1)"},
+    {"name": "persons", "expression": "try_cast(replace(trim(total), '.', '') AS BIGINT)"},
+    {"name": "log_persons", "expression": "round(log10(persons + 1), 4)"},
+    {"name": "size_class", "expression": "CASE WHEN persons IS NULL THEN 'unknown' WHEN persons < 1000 THEN 'small' "
+                                         "WHEN persons < 50000 THEN 'medium' ELSE 'large' END"},
+    {"name": "as_json", "expression": "to_json(named_struct('code', cod_ine, 'sex', sexo_std, 'n', persons))"},
+    {"name": "json_code", "expression": "get_json_object(as_json, '$.code')"},
+    {"name": "rank_in_province", "expression": "dense_rank() OVER (PARTITION BY substring_index(provincia, ' ', 1), sexo_std "
+                                               "ORDER BY persons DESC NULLS LAST)"},
+]
+EXPRESSION_FILTER = "sexo_std IN ('Hombres', 'Mujeres') AND persons IS NOT NULL AND cod_ine RLIKE '^[0-9]{9}$'"
+
+
+def sql_expression_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User SQL expressions as ordered fields and as a filter predicate, per delivered file."""
+    rows = _rows(spark, data_dir).select(file_id_of("source_file").alias("file_id"), "source_file", *ROW)
+    return transforms.filter_rows(transforms.add_fields(rows, EXPRESSION_FIELDS), EXPRESSION_FILTER)
+
+
 # --- The same results as SQL statements (DuckDB dialect, tables registered as views) -----
 
 ADD_FIELDS_SQL = """

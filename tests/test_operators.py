@@ -292,3 +292,23 @@ def test_check_summary_fails_on_request(spark, years):
 
 def test_data_dir_is_required():
     assert os.environ.get("TEST_DATA_DIR")
+
+
+def test_sql_expression_fields_against_python(spark, small_dir):
+    import json
+    import math
+
+    from civicflow.plans.checks import sql_expression_fields
+
+    out = sql_expression_fields(spark, small_dir)
+    sample = out.where("file_id = 'poblacion2025'").orderBy("provincia", "municipio", "sexo", "total").limit(50).collect()
+    assert sample
+    for r in sample:
+        assert r.cod_ine == r.municipio.split(" ")[0] == r.json_code
+        assert r.persons == int(r.total.strip().replace(".", ""))
+        assert r.period == 2025 and r.period_start.isoformat() == "2025-01-01"
+        assert r.log_persons == round(math.log10(r.persons + 1), 4)
+        assert json.loads(r.as_json) == {"code": r.cod_ine, "sex": r.sexo_std, "n": r.persons}
+        assert r.sexo_std in ("Hombres", "Mujeres")
+    ranks = out.where("file_id = 'poblacion2025'").groupBy(F.substring_index("provincia", " ", 1), "sexo_std").agg(F.min("rank_in_province").alias("m"))
+    assert {r.m for r in ranks.collect()} == {1}
