@@ -122,17 +122,28 @@ def regional_rollup_by_period(effective: DataFrame, provinces: DataFrame) -> Dat
     )
 
 
+def with_previous_population(effective: DataFrame, files: DataFrame) -> DataFrame:
+    """Population per municipality and period with the population of the delivered period
+    just before (NULL when the municipality has no count then).
+
+    A ``lag`` over each municipality's periods: a window per code holds at most one row per
+    delivered period, so it is small whatever the data size, and the effective counts are
+    computed once instead of once per side of a self-join.
+    """
+    pop = population(effective).select("period", "cod_ine", "prov_code", "population")
+    seq = period_sequence(files).select("period", "period_idx", "previous_period")
+    pos = pop.join(seq, "period")
+    w = Window.partitionBy("cod_ine").orderBy("period_idx")
+    consecutive = F.lag("period_idx").over(w) == F.col("period_idx") - 1
+    return pos.select(
+        "*",
+        F.when(consecutive, F.lag("population").over(w)).alias("previous_population"),
+    )
+
+
 def year_over_year_change(effective: DataFrame, files: DataFrame) -> DataFrame:
     """Change in population from the previous delivered period to each period."""
-    pop = population(effective).select("period", "cod_ine", "population")
-    seq = period_sequence(files).select("period", "previous_period")
-    cur = pop.join(seq, "period")
-    prev = pop.select(
-        F.col("period").alias("previous_period"),
-        "cod_ine",
-        F.col("population").alias("previous_population"),
-    )
-    joined = cur.join(prev, ["previous_period", "cod_ine"])
+    joined = with_previous_population(effective, files).where(F.col("previous_population").isNotNull())
     change = F.col("population") - F.col("previous_population")
     return joined.select(
         "period",
@@ -216,15 +227,8 @@ def depopulation_streaks(effective: DataFrame, files: DataFrame) -> DataFrame:
     just before, and the earlier one is strictly larger. Runs are found by the classic
     gaps-and-islands trick on the period position.
     """
-    pop = population(effective).select("period", "cod_ine", "population")
-    seq = period_sequence(files)
-    pos = pop.join(seq, "period")
-    prev = pos.select(
-        "cod_ine",
-        (F.col("period_idx") + 1).alias("period_idx"),
-        F.col("population").alias("prev_population"),
-    )
-    falls = pos.join(prev, ["cod_ine", "period_idx"]).where(F.col("prev_population") > F.col("population"))
+    steps = with_previous_population(effective, files)
+    falls = steps.where(F.col("previous_population") > F.col("population"))
     w = Window.partitionBy("cod_ine").orderBy("period_idx")
     islands = falls.withColumn("island", F.col("period_idx") - F.row_number().over(w))
     runs = islands.groupBy("cod_ine", "island").agg(

@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicflow.operators.census import population
-from civicflow.operators.statistics import period_sequence
+from civicflow.operators.statistics import with_previous_population
 
 # Thresholds of the shape rule: yearly trend relative to the mean population, and the
 # overall relative change that counts as emptying.
@@ -28,11 +27,7 @@ def trajectory_shapes(effective: DataFrame, files: DataFrame) -> DataFrame:
     down), ``declining`` and ``growing`` (yearly trend beyond 0.5% of its mean population),
     ``stable`` otherwise.
     """
-    pop = population(effective).select("period", "cod_ine", "prov_code", "population")
-    seq = period_sequence(files).select("period", "period_idx")
-    pos = pop.join(seq, "period")
-    prev = pos.select("cod_ine", (F.col("period_idx") + 1).alias("period_idx"), F.col("population").alias("prev"))
-    steps = pos.join(prev, ["cod_ine", "period_idx"], "left")
+    steps = with_previous_population(effective, files).withColumnRenamed("previous_population", "prev")
     x = F.col("period").cast("double")
     y = F.col("population").cast("double")
     s = steps.groupBy("cod_ine", "prov_code").agg(

@@ -195,15 +195,26 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], fm
 
 def drop_superseded_loads(spark, path: str, fmt: str, schema, batch: str = BATCH, load_col: str = "load_date") -> list[str]:
     """Keep, for each batch id, only the rows of its latest load in a history partitioned by
-    load; only the load partitions that hold superseded rows are rewritten (staged)."""
+    load; only the load partitions that hold superseded rows are rewritten (staged).
+
+    One pass finds the distinct (batch, load) pairs, a list bounded by batches times loads;
+    the rewrite then reads only the affected load partitions.
+    """
     hist = spark.read.format(fmt).schema(schema).load(path)
-    latest = hist.groupBy(batch).agg(F.max(load_col).alias("__latest"))
-    tagged = hist.join(latest, batch).withColumn("__keep", F.col(load_col) == F.col("__latest"))
-    stale = [r[0] for r in tagged.where(~F.col("__keep")).select(load_col).distinct().collect()]
+    pairs = [(r[0], r[1]) for r in hist.select(batch, load_col).distinct().collect()]
+    latest: dict = {}
+    for b, load in pairs:
+        if load is not None and (b not in latest or load > latest[b]):
+            latest[b] = load
+    stale = sorted({load for b, load in pairs if load is not None and load < latest[b]})
     if not stale:
         return []
-    keep = tagged.where(F.col(load_col).isin(stale) & F.col("__keep")).drop("__latest", "__keep")
-    kept_loads = {r[0] for r in keep.select(load_col).distinct().collect()}
-    emptied = [f"{load_col}={v}" for v in stale if v not in kept_loads]
+    keep_in = {load: sorted({b for b, lv in pairs if lv == load and latest[b] == load}, key=str) for load in stale}
+    cond = F.lit(False)
+    for load, ids in keep_in.items():
+        if ids:
+            cond = cond | ((F.col(load_col) == F.lit(load)) & F.col(batch).isin(ids))
+    keep = hist.where(F.col(load_col).isin(stale) & cond)
+    emptied = [f"{load_col}={load}" for load, ids in keep_in.items() if not ids]
     cols = [c for c in keep.columns if c != load_col] + [load_col]
     return replace_partitions(keep.select(*cols), path, [load_col], fmt, emptied=emptied)
