@@ -15,10 +15,11 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Staged table rewrites, round-trip outputs and stream checkpoints go below it, so every
-    executor can reach them. The library never sets this value; the cluster (or a test
-    session) does.
+    executor can reach them. A checkpoint folder set with ``SparkContext.setCheckpointDir``
+    is used when the setting is absent. The library never sets either; the cluster (or a
+    test session) does.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
