@@ -91,13 +91,7 @@ def write_files(
         df = df.join(last, cond).where(df[BATCH] == last["__last"]).select(df["*"])
         options = {**(options or {}), "partitionOverwriteMode": "dynamic"}
     if single_file and mode == "append" and len(ids) > 1:
-        # One data file per batch and partition folder: one write per batch, each with the
-        # partition values hash-partitioned so a value lands in exactly one task.
-        for bid in ids:
-            one = df.where(F.col(BATCH) == bid)
-            one = one.repartition(*parts) if parts else one.repartition(1)
-            _writer(one.select(*out_cols), fmt, "append", parts, options).save(path)
-        return None
+        return _append_one_file_per_batch(df, path, fmt, parts, out_cols, options)
     if single_file:
         df = df.repartition(*parts) if parts else df.repartition(1)
     write_mode = "errorifexists" if mode in ("error", "errorifexists") else mode
@@ -105,6 +99,33 @@ def write_files(
     return None
 
 
+def _append_one_file_per_batch(df: DataFrame, path: str, fmt: str, parts: list[str], out_cols: list[str],
+                               options: Mapping[str, str] | None) -> None:
+    """Append so each batch puts exactly one data file in each partition folder it touches.
+
+    One job: rows are hash-partitioned on (partition values, batch id), so every such
+    combination is written by exactly one task into its own staging folder; the files are
+    then moved into the partition folders of ``path`` under names that keep them apart.
+    """
+    spark = df.sparkSession
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    staging = f"{parent}/_staging/{name}-{paths.stamp()}"
+    data = df.select(*out_cols, F.col(BATCH).alias("civicflow_batch"))
+    data.repartition(*parts, "civicflow_batch").write.format(fmt).options(**(options or {})).partitionBy(
+        *parts, "civicflow_batch"
+    ).save(staging)
+    for f, _ in paths.data_files(spark, staging):
+        rel = f.split(staging.rsplit("/", 1)[-1], 1)[-1].lstrip("/")
+        folders, file_name = rel.rsplit("/", 1)
+        dirs = folders.split("/")
+        batch = urllib.parse.unquote(dirs[-1].split("=", 1)[-1])
+        target_dir = "/".join([path.rstrip("/"), *dirs[:-1]])
+        safe = re.sub(r"[^A-Za-z0-9_.-]", "_", batch)
+        paths.rename(spark, f, f"{target_dir}/{safe}-{paths.stamp()}-{file_name}")
+    paths.remove_own(spark, staging)
+    return None
+
+
 def write_per_batch(
     df: DataFrame,
     template: str,
