@@ -38,6 +38,57 @@ def has_window(sql: str) -> bool:
     return _OVER.search(sql) is not None
 
 
+# ``<aggregate> OVER (PARTITION BY ...)`` or ``OVER ()`` with nothing else in the window.
+_WHOLE_PARTITION = re.compile(r"^\s*(?P<agg>.+?)\s+over\s*\(\s*(?:partition\s+by\s+(?P<parts>.+?))?\s*\)\s*$",
+                              re.IGNORECASE | re.DOTALL)
+
+
+def _split_top_level(text: str) -> list[str]:
+    parts, depth, cur, quote = [], 0, [], None
+    for ch in text:
+        if quote:
+            quote = None if ch == quote else quote
+        elif ch in "'\"`":
+            quote = ch
+        elif ch == "(":
+            depth += 1
+        elif ch == ")":
+            depth -= 1
+        elif ch == "," and depth == 0:
+            parts.append("".join(cur).strip())
+            cur = []
+            continue
+        cur.append(ch)
+    parts.append("".join(cur).strip())
+    return [p for p in parts if p]
+
+
+def _whole_partition_aggregate(sql: str) -> tuple[str, list[str]] | None:
+    """(aggregate, partition expressions) when the window covers whole partitions."""
+    m = _WHOLE_PARTITION.match(sql)
+    if not m or re.search(r"\bover\b", m.group("agg"), re.IGNORECASE):
+        return None
+    parts = m.group("parts")
+    if parts and re.search(r"\b(order\s+by|rows|range)\b", parts, re.IGNORECASE):
+        return None
+    return m.group("agg"), _split_top_level(parts) if parts else []
+
+
+def _aggregate_and_join(df: DataFrame, name: str, agg: str, parts: list[str]) -> DataFrame:
+    order = df.columns if name in df.columns else [*df.columns, name]
+    if not parts:
+        # One value for the whole frame: a single aggregate row, added as a literal.
+        total = df.agg(F.expr(agg).alias(name))
+        value = total.first()[0]
+        return df.withColumn(name, F.lit(value).cast(total.schema[0].dataType))
+    keys = [f"__wp{i}" for i in range(len(parts))]
+    keyed = df.select("*", *[F.expr(p).alias(k) for p, k in zip(parts, keys)])
+    totals = keyed.groupBy(*keys).agg(F.expr(agg).alias(name))
+    t = totals.select(*[F.col(k).alias(f"{k}_t") for k in keys], name)
+    joined = keyed.join(t, [keyed[k].eqNullSafe(t[f"{k}_t"]) for k in keys], "left")
+    return joined.select(*[t[name] if c == name else keyed[c] for c in order])
+
+
 def add_fields(
     df: DataFrame,
     fields: Iterable[Mapping[str, str]] | None,
@@ -47,13 +98,25 @@ def add_fields(
 
     Each field sees the columns produced by the earlier ones, including replaced ones. When
     ``batch_column`` is present in ``df``, window expressions are evaluated within each
-    batch only. No fields returns ``df`` unchanged.
+    batch only. An aggregate over whole window partitions (``OVER ()`` or ``OVER (PARTITION
+    BY ...)`` without ORDER BY or frame) is computed as a grouped aggregation joined back on
+    the partition values, NULL matching NULL: a window would hold each partition, possibly a
+    whole delivery, in one task. No fields returns ``df`` unchanged.
     """
     out = df
     for field in fields or []:
         sql = field["expression"]
-        if batch_column and batch_column in out.columns and has_window(sql):
-            sql = scope_windows_to_batch(sql, batch_column)
+        scoped = batch_column and batch_column in out.columns
+        if has_window(sql):
+            whole = _whole_partition_aggregate(sql)
+            if whole is not None:
+                agg, parts = whole
+                if scoped:
+                    parts = [f"`{batch_column}`", *parts]
+                out = _aggregate_and_join(out, field["name"], agg, parts)
+                continue
+            if scoped:
+                sql = scope_windows_to_batch(sql, batch_column)
         out = out.withColumn(field["name"], F.expr(sql))
     return out
 

@@ -312,3 +312,28 @@ def test_sql_expression_fields_against_python(spark, small_dir):
         assert r.sexo_std in ("Hombres", "Mujeres")
     ranks = out.where("file_id = 'poblacion2025'").groupBy(F.substring_index("provincia", " ", 1), "sexo_std").agg(F.min("rank_in_province").alias("m"))
     assert {r.m for r in ranks.collect()} == {1}
+
+
+def test_whole_partition_window_fields(spark):
+    # Made-up rows; NULL partition values must form one group.
+    df = spark.createDataFrame(
+        [("a x", 1), ("a y", 2), ("b x", 3), (None, 4), (None, 5)], "name string, v int"
+    )
+    out = transforms.add_fields(df, [
+        {"name": "n_all", "expression": "count(*) OVER ()"},
+        {"name": "sum_prefix", "expression": "sum(v) OVER (PARTITION BY substring_index(name, ' ', 1))"},
+        {"name": "v", "expression": "max(v) over (partition by name is null)"},
+        {"name": "rank_v", "expression": "rank() OVER (ORDER BY v DESC)"},
+    ], batch_column=None)
+    assert out.columns == ["name", "v", "n_all", "sum_prefix", "rank_v"]
+    got = sorted((r.name, r.v, r.n_all, r.sum_prefix) for r in out.collect() if r.name)
+    assert got == [("a x", 3, 5, 3), ("a y", 3, 5, 3), ("b x", 3, 5, 3)]
+    nulls = [r for r in out.collect() if r.name is None]
+    assert {r.sum_prefix for r in nulls} == {9} and {r.v for r in nulls} == {5}
+
+
+def test_batch_window_plan_has_no_window(spark, batches):
+    out = transforms.add_fields(batches, [{"name": "batch_rows", "expression": "count(*) OVER ()"}])
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan
+    assert {r.batch_rows for r in out.collect()} == {9}
