@@ -193,3 +193,28 @@ def revision_changes(rows: DataFrame, files: DataFrame) -> DataFrame:
         "new_persons",
         (F.col("new_persons") - F.col("old_persons")).alias("delta"),
     )
+
+
+def municipality_merger_impact(effective: DataFrame, chains: DataFrame, register: DataFrame, periods: list[int]) -> DataFrame:
+    """For each dissolved municipality with a resolved successor: its population in its last
+    period, and the successor's population then and in the next delivered period, to check
+    restated series for the jump a merger causes."""
+    pop = population(effective).select("period", "cod_ine", "population")
+    plist = sorted(int(p) for p in periods)
+    nxt = F.element_at(F.filter(F.array(*[F.lit(p) for p in plist]), lambda p: p > F.col("baja")), 1)
+    merged = chains.where(F.col("resolved")).join(register.select("cod_ine", "baja"), "cod_ine").select(
+        "cod_ine", "final_cod_ine", F.col("baja").alias("last_period"), nxt.alias("next_period")
+    )
+    own = pop.select(F.col("cod_ine"), F.col("period").alias("last_period"), F.col("population").alias("dissolved_population"))
+    before = pop.select(F.col("cod_ine").alias("final_cod_ine"), F.col("period").alias("last_period"),
+                        F.col("population").alias("successor_before"))
+    after = pop.select(F.col("cod_ine").alias("final_cod_ine"), F.col("period").alias("next_period"),
+                       F.col("population").alias("successor_after"))
+    j = (merged.join(own, ["cod_ine", "last_period"], "left")
+         .join(before, ["final_cod_ine", "last_period"], "left")
+         .join(after, ["final_cod_ine", "next_period"], "left"))
+    return j.select(
+        "cod_ine", "final_cod_ine", "last_period", "next_period", "dissolved_population",
+        "successor_before", "successor_after",
+        (F.col("successor_after") - F.col("successor_before")).alias("successor_change"),
+    )

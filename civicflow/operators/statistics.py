@@ -449,3 +449,27 @@ def approx_population_quantiles(effective: DataFrame, period: int, accuracy: int
         F.col("q")[1].cast("bigint").alias("q50"),
         F.col("q")[2].cast("bigint").alias("q75"),
     )
+
+
+def revision_effect_on_totals(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """Province populations of each corrected period with first deliveries only and with the
+    corrections applied, and the change the corrections make."""
+    from civicflow.operators.census import effective_counts
+
+    first_files = files.where(F.col("revision") == 0)
+    first_rows = rows.join(broadcast_if_small(first_files.select(F.col("file_name").alias("source_file"))), "source_file", "left_semi")
+    revised = broadcast_if_small(
+        files.where(F.col("revision") > 0).groupBy(F.col("period").cast("int").alias("period"))
+        .agg(F.count("*").alias("revised_files"))
+    )
+    before = population(effective_counts(first_rows, first_files)).join(revised, "period", "left_semi")
+    after = population(effective_counts(rows, files)).join(revised, "period", "left_semi")
+    b = before.groupBy("period", "prov_code").agg(F.sum("population").cast("bigint").alias("population_before"))
+    a = after.groupBy("period", "prov_code").agg(F.sum("population").cast("bigint").alias("population_after"))
+    j = b.join(a, ["period", "prov_code"], "full_outer").join(revised, "period")
+    before_pop, after_pop = F.coalesce("population_before", F.lit(0)), F.coalesce("population_after", F.lit(0))
+    return j.select(
+        "period", "prov_code", "revised_files",
+        before_pop.alias("population_before"), after_pop.alias("population_after"),
+        (after_pop - before_pop).alias("change"),
+    )

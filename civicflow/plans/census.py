@@ -171,6 +171,22 @@ def cluster_municipality_trajectories(spark: SparkSession, data_dir: str) -> Dat
     return trajectory_shapes(_effective(spark, data_dir), load(spark, data_dir, "padron_files"))
 
 
+def municipality_merger_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Successor population before and after absorbing each dissolved municipality."""
+    files = load(spark, data_dir, "padron_files")
+    return register.municipality_merger_impact(
+        _effective(spark, data_dir), resolve_successor_chains(spark, data_dir), load(spark, data_dir, "municipios"),
+        statistics.period_list(files),
+    )
+
+
+def revision_effect_on_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How corrected deliveries change the province totals of their period."""
+    return statistics.revision_effect_on_totals(
+        load(spark, data_dir, "padron_rows"), load(spark, data_dir, "padron_files")
+    )
+
+
 # --- The same results as SQL statements (DuckDB dialect, tables registered as views) -----
 
 STANDARDIZED_ROWS_SQL = r"""
@@ -469,3 +485,36 @@ SELECT nw.source_file AS revised_file, nw.period, nw.cod_ine, nw.sexo, od.old_pe
 FROM nw LEFT JOIN od ON od.period = nw.period AND od.cod_ine = nw.cod_ine AND od.sexo = nw.sexo
 WHERE od.old_persons IS NULL OR od.old_persons <> nw.new_persons
 """
+
+MERGER_IMPACT_SQL = _WALK + ", " + _BASE[len("WITH "):] + _CHAINS + """,
+m AS (SELECT c.cod_ine, c.final_cod_ine, r.baja AS last_period,
+             (SELECT min(period) FROM per WHERE per.period > r.baja) AS next_period
+      FROM chains c JOIN municipios r ON r.cod_ine = c.cod_ine WHERE c.resolved)
+SELECT m.cod_ine, m.final_cod_ine, m.last_period, m.next_period, o.population AS dissolved_population,
+       b.population AS successor_before, a.population AS successor_after, a.population - b.population AS successor_change
+FROM m
+LEFT JOIN pop o ON o.cod_ine = m.cod_ine AND o.period = m.last_period
+LEFT JOIN pop b ON b.cod_ine = m.final_cod_ine AND b.period = m.last_period
+LEFT JOIN pop a ON a.cod_ine = m.final_cod_ine AND a.period = m.next_period
+"""
+
+_FIRST_ONLY = _BASE.replace(
+    "FROM padron_rows r LEFT JOIN padron_files f ON r.source_file = f.file_name",
+    "FROM padron_rows r JOIN padron_files f ON r.source_file = f.file_name AND f.revision = 0",
+)
+
+REVISION_EFFECT_SQL = """
+WITH rev AS (SELECT CAST(period AS INTEGER) AS period, count(*) AS revised_files FROM padron_files
+             WHERE revision > 0 GROUP BY 1),
+b AS (""" + _FIRST_ONLY + """
+      SELECT period, prov_code, sum(population) AS population_before FROM pop GROUP BY period, prov_code),
+a AS (""" + _BASE + """
+      SELECT period, prov_code, sum(population) AS population_after FROM pop GROUP BY period, prov_code)
+SELECT coalesce(b.period, a.period) AS period, coalesce(b.prov_code, a.prov_code) AS prov_code, rev.revised_files,
+       coalesce(b.population_before, 0) AS population_before, coalesce(a.population_after, 0) AS population_after,
+       coalesce(a.population_after, 0) - coalesce(b.population_before, 0) AS change
+FROM (SELECT * FROM b WHERE period IN (SELECT period FROM rev)) b
+FULL OUTER JOIN (SELECT * FROM a WHERE period IN (SELECT period FROM rev)) a
+  ON a.period = b.period AND a.prov_code = b.prov_code
+JOIN rev ON rev.period = coalesce(b.period, a.period)
+"""

@@ -40,6 +40,8 @@ CASES = [
     (C.missing_municipalities_report, C.MISSING_MUNICIPALITIES_SQL),
     (C.municipality_name_history, C.NAME_HISTORY_SQL),
     (C.revision_changes, C.REVISION_CHANGES_SQL),
+    (C.municipality_merger_impact, C.MERGER_IMPACT_SQL),
+    (C.revision_effect_on_totals, C.REVISION_EFFECT_SQL),
     (K.add_fields_in_order, K.ADD_FIELDS_SQL),
     (K.filter_rows_predicate, K.FILTER_ROWS_SQL),
     (K.coerce_total_to_number, K.COERCE_TOTAL_SQL),
