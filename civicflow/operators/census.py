@@ -80,7 +80,11 @@ _RANK_SCALE = Decimal(10**19)
 
 
 def ranked_manifest(files: DataFrame) -> DataFrame:
-    """The manifest with each file's arrival rank (received_at, then file name)."""
+    """The manifest with each file's arrival rank (received_at, then file name).
+
+    The manifest lists one row per delivered file, so a window over all of it is one small
+    task; the result is broadcast after a size check.
+    """
     w = Window.orderBy(F.col("received_at").asc_nulls_first(), "file_name")
     ranked = files.select(
         "file_name",
