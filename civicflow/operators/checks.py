@@ -70,22 +70,29 @@ def attach_parts(
 
 def reconcile_totals(
     df: DataFrame, keys: Sequence[str] = ("provincia", "municipio"), category: str = "sexo",
-    measure: str = "total", tolerance: float | None = None,
+    measure: str = "total", tolerance: float | None = None, include_incomplete: bool = False,
 ) -> DataFrame:
     """Keys whose stated total differs from the sum of its parts (men plus women).
 
     Totals are read as decimal numbers (``.`` as decimal point, malformed text NULL). A
     NULL in the total or a part hides the row, so the joins can be inner joins. With
-    ``tolerance``, differences up to that amount pass.
+    ``include_incomplete``, totals lacking a part (or with an unreadable one) are returned
+    too, with NULL there. With ``tolerance``, differences up to that amount pass.
     """
     keys = list(keys)
     num = df.select(*keys, category, parse_decimal(measure).alias("__v"))
     tot = num.where(F.col(category) == TOTAL_LABEL).select(*keys, F.col("__v").alias("Total_Ambos_Sexos"))
     men = num.where(F.col(category) == MEN_LABEL).select(*keys, F.col("__v").alias("Hombres"))
     women = num.where(F.col(category) == WOMEN_LABEL).select(*keys, F.col("__v").alias("Mujeres"))
-    j = tot.join(men, keys).join(women, keys).withColumn("Ambos_sexos", F.col("Hombres") + F.col("Mujeres"))
+    if include_incomplete:
+        j = join_never_null(join_never_null(tot, men, keys, "left"), women, keys, "left")
+    else:
+        j = tot.join(men, keys).join(women, keys)
+    j = j.withColumn("Ambos_sexos", F.col("Hombres") + F.col("Mujeres"))
     diff = F.abs(F.col("Ambos_sexos") - F.col("Total_Ambos_Sexos"))
     cond = F.col("Ambos_sexos") != F.col("Total_Ambos_Sexos") if tolerance is None else diff > tolerance
+    if include_incomplete:
+        cond = F.coalesce(cond, F.lit(True))
     return j.where(cond).select(*keys, "Total_Ambos_Sexos", "Hombres", "Mujeres", "Ambos_sexos")
 
 

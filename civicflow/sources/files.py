@@ -153,11 +153,19 @@ def read_periods(
             if f.name in types and types[f.name] != f.dataType:
                 raise ConflictingTypes(f"column {f.name!r} is {types[f.name]} in one file and {f.dataType} in another")
             types[f.name] = f.dataType
-    ids = F.create_map(*[x for kv in files.items() for x in (F.lit(_same_form(kv[0])), F.lit(kv[1]))])
+    # A matched path may be a folder (Spark then reports the files inside it), so rows are
+    # tagged by the input path their file equals or lies below; the list holds one entry
+    # per delivered input.
+    scanned = _scan_path()
+    batch_of = None
+    for path, fid in sorted(files.items(), key=lambda kv: -len(kv[0])):
+        p = _same_form(path).rstrip("/")
+        hit = (scanned == F.lit(p)) | scanned.startswith(F.lit(p + "/"))
+        batch_of = (F.when if batch_of is None else batch_of.when)(hit, F.lit(fid))
     parts = []
     for key, group in groups.items():
         df = spark.read.format(fmt).options(**opts).schema(schemas[key]).load(group)
-        extra = [F.element_at(ids, _scan_path()).alias(BATCH)]
+        extra = [batch_of.alias(BATCH)]
         if provenance:
             extra += [
                 decoded(F.col("_metadata.file_name")).alias("file_name"),

@@ -337,3 +337,33 @@ def test_batch_window_plan_has_no_window(spark, batches):
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "Window" not in plan
     assert {r.batch_rows for r in out.collect()} == {9}
+
+
+def test_reconcile_totals_can_include_incomplete(years):
+    _, new = years
+    got = {r.municipio: r for r in checks.reconcile_totals(new, include_incomplete=True).collect()}
+    assert set(got) == {"Brea", "Dehesa"}
+    assert got["Dehesa"].Hombres == 7.0 and got["Dehesa"].Mujeres is None
+
+
+def test_dataflow_runs_with_relative_paths_and_checks_first(spark):
+    from civicflow.plans import dataflow
+
+    root = fresh_dir(spark, "test-flow")
+    base = f"{root}/base"
+    for year, body in (("2024", Y2024), ("2025", Y2025)):
+        lines = ["provincia;municipio;sexo;total"] + [";".join("" if v is None else v for v in r) for r in body]
+        spark.createDataFrame([("\n".join(lines),)], "value string").coalesce(1).write.text(f"{base}/in/{year}")
+    doc = dataflow.population_document("in/{{ year }}", "out")
+    doc["dataflows"][0]["inputs"][0]["spark_options"] = {"header": "true", "sep": ";"}
+    res = dataflow.run(spark, doc, ["2024", "2025"], table_root="tables", base_dir=base)
+    assert spark.read.json(f"{base}/out/last").count() == 9
+    assert spark.read.json(f"{base}/out/historic").count() == 18
+    assert tables.read_table(spark, f"{base}/tables/opendata_demo").count() == 5
+    assert tables.read_table(spark, f"{base}/tables/raw_opendata_demo").count() == 11
+    assert set(res.outputs) == {"last", "historic", "merge", "raw"}
+    bad = dataflow.population_document("in/{{ year }}", "out2")
+    bad["dataflows"][0]["outputs"][3]["type"] = "database"
+    with pytest.raises(dataflow.InvalidDocument):
+        dataflow.run(spark, bad, ["2024", "2025"], table_root="tables2", base_dir=base)
+    assert not paths.exists(spark, f"{base}/out2/last")
