@@ -80,6 +80,15 @@ def _scan_path() -> F.Column:
     return F.regexp_replace(decoded(F.col("_metadata.file_path")), r"^file:/+", "file:/")
 
 
+def _folders(spark: SparkSession, paths: list[str]) -> set[str]:
+    out = set()
+    for path in paths:
+        fs, p = _fs(spark, path)
+        if fs.getFileStatus(p).isDirectory():
+            out.add(path)
+    return out
+
+
 def read_file(spark: SparkSession, path: str, fmt: str, options: Mapping[str, str] | None = None, schema=None) -> DataFrame:
     """Read one path in any Spark format with pass-through reader options.
 
@@ -93,6 +102,35 @@ def read_file(spark: SparkSession, path: str, fmt: str, options: Mapping[str, st
     return reader.load(path)
 
 
+def _has_header_line(fmt: str, opts: Mapping[str, str]) -> bool:
+    return fmt.lower() == "csv" and str(opts.get("header", "false")).lower() == "true"
+
+
+def header_names(spark: SparkSession, path: str, opts: Mapping[str, str]) -> list[str]:
+    """Column names from the first line of a delimited file (or of the first file of a
+    folder), read through the file system without running a Spark job."""
+    fs, p = _fs(spark, path)
+    target = p
+    if fs.getFileStatus(p).isDirectory():
+        names = sorted(
+            st.getPath().toString() for st in fs.listStatus(p)
+            if st.isFile() and not st.getPath().getName().startswith(("_", "."))
+        )
+        if not names:
+            return []
+        target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(names[0])
+    jio = spark.sparkContext._jvm.java.io
+    reader = jio.BufferedReader(jio.InputStreamReader(fs.open(target), opts.get("encoding", opts.get("charset", "UTF-8"))))
+    try:
+        line = reader.readLine() or ""
+    finally:
+        reader.close()
+    line = line.lstrip("\ufeff")
+    sep = opts.get("sep", opts.get("delimiter", ","))
+    quote = opts.get("quote", '"')
+    return [c.strip(quote) if quote else c for c in line.split(sep)]
+
+
 def render_periods(template: str, periods: Sequence[str]) -> list[tuple[str, str]]:
     """(period, path) for each period; a template without a placeholder gives one path."""
     if not _YEAR.search(template):
@@ -136,43 +174,55 @@ def read_periods(
                 fid = f"{fid}_{period}"
             files[path] = fid
     opts = dict(options or {})
-    groups: dict[str, list[str]] = {}
     schemas = {}
-    for path in files:
-        head = spark.read.format(fmt).options(**opts).load(path)
+    if _has_header_line(fmt, opts):
+        # Group files by their header line (read directly, a few bytes per file), then let
+        # Spark resolve one schema per distinct header.
+        by_header: dict[tuple, list[str]] = {}
+        for path in files:
+            by_header.setdefault(tuple(header_names(spark, path, opts)), []).append(path)
+        probes = [(names, group) for names, group in by_header.items()]
+    else:
+        probes = [((), [path]) for path in files]
+    frames = {}
+    for _, group in probes:
+        head = spark.read.format(fmt).options(**opts).load(group)
         if required:
             lacking = missing_required(head, required)
             if lacking:
-                raise MissingColumns(f"{path} lacks required columns {lacking}")
+                raise MissingColumns(f"{', '.join(group)} lack required columns {lacking}")
         key = head.schema.json()
         schemas[key] = head.schema
-        groups.setdefault(key, []).append(path)
+        frames.setdefault(key, []).append(head)
     types: dict[str, object] = {}
-    for s in schemas.values():
-        for f in s.fields:
+    for sch in schemas.values():
+        for f in sch.fields:
             if f.name in types and types[f.name] != f.dataType:
                 raise ConflictingTypes(f"column {f.name!r} is {types[f.name]} in one file and {f.dataType} in another")
             types[f.name] = f.dataType
-    # A matched path may be a folder (Spark then reports the files inside it), so rows are
-    # tagged by the input path their file equals or lies below; the list holds one entry
-    # per delivered input.
+    # Rows are tagged with the batch of the input they were read from: files by a map
+    # lookup of the scanned path, folders (Spark reports the files inside) by path prefix.
     scanned = _scan_path()
-    batch_of = None
-    for path, fid in sorted(files.items(), key=lambda kv: -len(kv[0])):
-        p = _same_form(path).rstrip("/")
-        hit = (scanned == F.lit(p)) | scanned.startswith(F.lit(p + "/"))
-        batch_of = (F.when if batch_of is None else batch_of.when)(hit, F.lit(fid))
+    folders = _folders(spark, list(files))
+    plain = {_same_form(p): fid for p, fid in files.items() if p not in folders}
+    batch_of = F.element_at(F.create_map(*[F.lit(x) for kv in plain.items() for x in kv]), scanned) if plain else None
+    if folders:
+        by_prefix = None
+        for path in sorted(folders, key=len, reverse=True):
+            pfx = _same_form(path).rstrip("/") + "/"
+            by_prefix = (F.when if by_prefix is None else by_prefix.when)(scanned.startswith(F.lit(pfx)), F.lit(files[path]))
+        batch_of = by_prefix if batch_of is None else F.coalesce(batch_of, by_prefix)
     parts = []
-    for key, group in groups.items():
-        df = spark.read.format(fmt).options(**opts).schema(schemas[key]).load(group)
-        extra = [batch_of.alias(BATCH)]
-        if provenance:
-            extra += [
-                decoded(F.col("_metadata.file_name")).alias("file_name"),
-                F.col("_metadata.file_size").alias("file_size"),
-                F.col("_metadata.file_modification_time").alias("file_modified"),
-            ]
-        parts.append(df.select(*df.columns, *extra))
+    for key, dfs in frames.items():
+        for df in dfs:
+            extra = [batch_of.alias(BATCH)]
+            if provenance:
+                extra += [
+                    decoded(F.col("_metadata.file_name")).alias("file_name"),
+                    F.col("_metadata.file_size").alias("file_size"),
+                    F.col("_metadata.file_modification_time").alias("file_modified"),
+                ]
+            parts.append(df.select(*df.columns, *extra))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=True)
