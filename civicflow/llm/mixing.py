@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from civicflow.session import broadcast_if_small
+
 #: Fineness of the first cut: documents of a source fall into this many hash buckets.
 BUCKETS = 1 << 14
 
@@ -79,6 +81,8 @@ def mix(
         (F.col("target") - F.col("size") * F.when(F.col("size") > 0, F.floor(F.col("target") / F.col("size"))).otherwise(0)).alias("part"),
     )
     cuts = _partial_cuts(small, shares)
+    # One row per source: with few sources the documents need not move.
+    cuts = broadcast_if_small(cuts)
     joined = sized.join(cuts, sized["source"].eqNullSafe(cuts["name"]), "left")
     bucket = F.pmod("chance", F.lit(BUCKETS))
     again = (bucket < F.col("cut_bucket")) | ((bucket == F.col("cut_bucket")) & (F.col("chance") <= F.col("cut_chance")))
