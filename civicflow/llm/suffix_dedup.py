@@ -187,5 +187,5 @@ def remove_repeats(docs: DataFrame, length: int = 400, text: str = "text") -> Da
     rows = docs.select(F.struct("*").alias("row"), whole.alias("text"), F.unhex(F.md5(whole)).alias("text_id"))
     long_ones = rows.filter(F.octet_length("text") >= length).select("text_id", "text")
     spans = repeated_starts(long_ones, length).withColumnRenamed("text_id", "id")
-    joined = rows.join(spans, F.col("text_id") == F.col("id"), "left")
-    return joined.select("row", _without(F.col("text"), F.col("spans"), length).alias("found")).select("row", "found.*")
+    joined = rows.select("row", "text_id").join(spans, F.col("text_id") == F.col("id"), "left")
+    return joined.select("row", _without(F.col("row")[text], F.col("spans"), length).alias("found")).select("row", "found.*")
