@@ -12,6 +12,7 @@ hashes of their sets, so many times that a pair at the threshold meets with a ch
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from civicflow.llm.buffers import RangeHashes, mix, row_groups, text_bytes
 from civicflow.llm.components import connected_components
+from civicflow.session import broadcast_if_small
 
 WORDS = 5
 GROUPS = 256
@@ -75,14 +77,12 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, offsets = text_bytes(batch.column(1))
         for first, last in row_groups(offsets):
-            sizes, sums, points, sets, buckets = [], [], [], [], []
+            sizes, sums, points, buckets = [], [], [], []
             for hashes in shingle_sets(data, offsets[first : last + 1]):
                 sizes.append(len(hashes))
                 sums.append(np.array([hashes.sum(dtype=np.uint64), mix(hashes).sum(dtype=np.uint64)]).tobytes())
                 counts = np.bincount((hashes & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS)
-                points.append(np.minimum(counts, 65535).astype(np.uint16).tobytes())
-                # The high bytes keep the order; the lowest are left out.
-                sets.append(hashes.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :KEPT_BYTES].tobytes())
+                points.append(zlib.compress(np.minimum(counts, 65535).astype(np.uint16).tobytes(), 1))
                 buckets.append(_buckets(hashes) if len(hashes) else [])
             yield pa.RecordBatch.from_arrays(
                 [
@@ -90,17 +90,33 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.array(sizes, pa.int64()),
                     pa.array(sums, pa.binary()),
                     pa.array(points, pa.binary()),
-                    pa.array(sets, pa.binary()),
                     pa.array(buckets, pa.list_(pa.int64())),
                 ],
-                ["id", "size", "sums", "point", "grams", "buckets"],
+                ["id", "size", "sums", "point", "buckets"],
             )
 
 
+def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        data, offsets = text_bytes(batch.column(1))
+        for first, last in row_groups(offsets):
+            # The high bytes keep the order; the lowest are left out.
+            sets = [
+                hashes.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :KEPT_BYTES].tobytes()
+                for hashes in shingle_sets(data, offsets[first : last + 1])
+            ]
+            ids = batch.column(0).slice(first, last - first)
+            yield pa.RecordBatch.from_arrays([ids, pa.array(sets, pa.binary())], ["id", "grams"])
+
+
+def _unpacked(points: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(map(zlib.decompress, points)), np.uint16).reshape(-1, GROUPS).astype(np.int64)
+
+
 def _possible(points: np.ndarray, sizes: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of places whose points allow the similarity: a tree of boxes over points sorted by size."""
     order = np.argsort(sizes, kind="stable")
-    points, sizes = points[order].astype(np.int64), sizes[order]
+    points, sizes = points[order], sizes[order]
     firsts = np.arange(0, len(order), LEAF)
     tops, least = np.maximum.reduceat(points, firsts), sizes[firsts]
     largest = sizes[np.minimum(firsts + LEAF, len(sizes)) - 1]
@@ -122,15 +138,20 @@ def _possible(points: np.ndarray, sizes: np.ndarray, percent: int) -> Iterator[t
 
 def _pairs_in_bucket(bucket: pd.DataFrame, percent: int) -> pd.DataFrame:
     """Pairs of a bucket that may be similar and lie in components not yet joined."""
-    points = np.frombuffer(b"".join(bucket["point"]), np.uint16).reshape(-1, GROUPS)
+    points = _unpacked(bucket["point"])
     ids, parts = bucket["id"].to_numpy(), bucket["part"].to_numpy()
     found = [(ids[a][parts[a] != parts[b]], ids[b][parts[a] != parts[b]]) for a, b in _possible(points, bucket["size"].to_numpy(), percent)]
     a, b = (np.concatenate([f[k] for f in found]) if found else ids[:0] for k in (0, 1))
     return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets reach the similarity."""
+def _similar(pairs: DataFrame, described: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets reach the similarity; only texts whose points allow it are read."""
+
+    @F.pandas_udf("boolean")
+    def allowed(left: pd.Series, right: pd.Series, total: pd.Series) -> pd.Series:
+        overlap = np.minimum(_unpacked(left), _unpacked(right)).sum(axis=1)
+        return pd.Series((100 + percent) * overlap >= percent * total.to_numpy())
 
     @F.pandas_udf("boolean")
     def verified(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -144,11 +165,17 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             out.append(100 * common >= percent * (len(both) - common))
         return pd.Series(out, dtype=bool)
 
-    left = sets.select(F.col("id").alias("a"), F.col("grams").alias("left"), F.col("size").alias("left_size"))
-    right = sets.select(F.col("id").alias("b"), F.col("grams").alias("right"), F.col("size").alias("right_size"))
-    both = pairs.join(left, "a").join(right, "b")
-    near = 100 * F.least("left_size", "right_size") >= percent * F.greatest("left_size", "right_size")
-    return both.filter(near).filter(verified("left", "right")).select("a", "b").checkpoint()
+    def side(name: str, columns: list[str], frame: DataFrame) -> DataFrame:
+        return frame.select(F.col("id").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in columns])
+
+    points = pairs.join(side("a", ["size", "point"], described), "a").join(side("b", ["size", "point"], described), "b")
+    near = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
+    close = points.filter(near).filter(allowed("point_a", "point_b", F.col("size_a") + F.col("size_b")))
+    close = close.select("a", "b").checkpoint()
+    ids = broadcast_if_small(close.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+    sets = texts.join(ids, "id", "left_semi").mapInArrow(_grams, "id long, grams binary").checkpoint()
+    both = close.join(side("a", ["grams"], sets), "a").join(side("b", ["grams"], sets), "b")
+    return both.filter(verified("grams_a", "grams_b")).select("a", "b").checkpoint()
 
 
 def join_similar(docs: DataFrame, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -159,9 +186,9 @@ def join_similar(docs: DataFrame, percent: int = 80, key: str = "doc_id", text:
     text of fewer words has all of them as its only element. NULL texts and those without words
     link with nothing. ``key`` is a whole number; rows that share one count as one document.
     """
-    described = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    described = described.mapInArrow(
-        _describe, "id long, size long, sums binary, point binary, grams binary, buckets array<long>"
+    texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    described = texts.mapInArrow(
+        _describe, "id long, size long, sums binary, point binary, buckets array<long>"
     ).checkpoint()
     filled = described.filter("size > 0 AND id IS NOT NULL")
     heads = filled.groupBy("sums", "size").agg(F.min("id").alias("head")).checkpoint()
@@ -171,7 +198,7 @@ def join_similar(docs: DataFrame, percent: int = 80, key: str = "doc_id", text:
     shared = placed.join(first, "bucket").checkpoint()
     # First each text against the first of its buckets: as many pairs as texts, whatever the group's size.
     stars = shared.filter("id != a").select("a", F.col("id").alias("b")).distinct()
-    links = _similar(stars, distinct, percent)
+    links = _similar(stars, distinct, texts, percent)
     parts = connected_components(links)
     # Then whatever else a bucket of three or more holds that is not joined yet.
     open_ = shared.filter("n > 2").join(parts, F.col("id") == F.col("node"), "left")
@@ -180,7 +207,7 @@ def join_similar(docs: DataFrame, percent: int = 80, key: str = "doc_id", text:
     members = open_.join(split.select("bucket"), "bucket").join(distinct.select("id", "size", "point"), "id")
     more = members.groupBy("bucket").applyInPandas(lambda b: _pairs_in_bucket(b, percent), "a long, b long").distinct()
     more = more.join(stars, ["a", "b"], "left_anti")
-    links = links.union(_similar(more, distinct, percent))
+    links = links.union(_similar(more, distinct, texts, percent))
     same = filled.select("id", "sums", "size").join(heads, ["sums", "size"])
     parts = connected_components(links.union(same.filter("id != head").select("id", "head")))
     return described.select("id", "size").join(parts, F.col("id") == F.col("node"), "left").select(
