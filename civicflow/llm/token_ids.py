@@ -44,7 +44,7 @@ class TokenIds(dict):
         text = stem.decode()
         if any(special in word for special in self._specials):
             ids = self._encode(word.decode())
-        elif stem != word and text[-1:].isalpha():
+        elif stem != word and text[-1:].lower().isalpha():
             ids = self[stem] + self[word[len(stem) :]]  # a run of letters ends before a mark
         elif text.isalpha() and (text := text.lower() if text.isascii() else text).islower() and is_normalized("NFC", text):
             # One run of lower-case letters needs no normalising and splitting.
