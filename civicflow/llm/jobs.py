@@ -23,7 +23,18 @@ from civicflow.llm.token_counts import count_tokens
 from civicflow.llm.vector_dedup import link_vectors
 
 
+#: Rows of text that reach a Python worker at once, unless the session has a setting of its own.
+BATCH_ROWS = 1000
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of the corpus; makes the session hand texts to Python in small batches.
+
+    Spark's default of 10,000 rows suits numbers; as many long texts would fill a worker's memory.
+    """
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(batch) == "10000":
+        spark.conf.set(batch, str(BATCH_ROWS))
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
