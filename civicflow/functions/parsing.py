@@ -20,8 +20,8 @@ SEX_LABELS = ("Ambos sexos", "Hombres", "Mujeres")
 TOTAL_LABEL, MEN_LABEL, WOMEN_LABEL = SEX_LABELS
 
 # A count written with digits only, or with dots grouping thousands (files before 2003).
-_PLAIN_DIGITS = r"^[0-9]+$"
-_DOTTED_THOUSANDS = r"^[0-9]{1,3}(\.[0-9]{3})+$"
+_PLAIN_DIGITS = r"^[0-9]+\z"
+_DOTTED_THOUSANDS = r"^[0-9]{1,3}(\.[0-9]{3})+\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -50,7 +50,7 @@ def parse_decimal(total: str | Column) -> Column:
     failing under ANSI mode.
     """
     t = F.trim(_col(total))
-    return F.when(t.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"), t.try_cast("double"))
+    return F.when(t.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"), t.try_cast("double"))
 
 
 def standard_sex(sexo: str | Column) -> Column:
@@ -81,7 +81,7 @@ def name_after_code(text: str | Column) -> Column:
 
 def is_nine_digit_code(code: str | Column) -> Column:
     """True when the municipality code is exactly nine ASCII digits."""
-    return F.coalesce(_col(code).rlike(r"^[0-9]{9}$"), F.lit(False))
+    return F.coalesce(_col(code).rlike(r"^[0-9]{9}\z"), F.lit(False))
 
 
 def file_id_of(file_name: str | Column) -> Column:

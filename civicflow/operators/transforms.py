@@ -17,7 +17,11 @@ from pyspark.sql import functions as F
 
 BATCH_COLUMN = "file_id"
 
-_OVER = re.compile(r"\bover\s*\(\s*(partition\s+by\s+)?", re.IGNORECASE)
+# A window's opening, or quoted text, which is matched first so that it is never edited.
+_OVER = re.compile(
+    r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`|(?P<over>\bover\s*\(\s*(?P<by>partition\s+by\s+)?)""",
+    re.IGNORECASE | re.DOTALL,
+)
 
 
 def scope_windows_to_batch(sql: str, batch_column: str = BATCH_COLUMN) -> str:
@@ -28,14 +32,16 @@ def scope_windows_to_batch(sql: str, batch_column: str = BATCH_COLUMN) -> str:
     """
 
     def repl(m: re.Match) -> str:
-        return f"OVER (PARTITION BY `{batch_column}`, " if m.group(1) else f"OVER (PARTITION BY `{batch_column}` "
+        if not m["over"]:
+            return m[0]
+        return f"OVER (PARTITION BY `{batch_column}`, " if m["by"] else f"OVER (PARTITION BY `{batch_column}` "
 
     return _OVER.sub(repl, sql)
 
 
 def has_window(sql: str) -> bool:
     """True when the expression text contains a window (``OVER``)."""
-    return _OVER.search(sql) is not None
+    return any(m["over"] for m in _OVER.finditer(sql))
 
 
 # ``<aggregate> OVER (PARTITION BY ...)`` or ``OVER ()`` with nothing else in the window.
@@ -63,12 +69,36 @@ def _split_top_level(text: str) -> list[str]:
     return [p for p in parts if p]
 
 
+def _is_one_call(text: str) -> bool:
+    """True for ``name(...)`` with nothing after its closing parenthesis."""
+    if not re.match(r"\s*[a-z_]\w*\s*\(", text, re.IGNORECASE):
+        return False
+    depths = _depths(text.strip())
+    return depths[-1] == 0 and 0 not in depths[text.strip().index("(") : -1]
+
+
+def _depths(text: str) -> list[int]:
+    """Depth of parentheses after each character, those in quotes not counted."""
+    depths, depth, quote = [], 0, None
+    for ch in text:
+        if quote:
+            quote = None if ch == quote else quote
+        elif ch in "'\"`":
+            quote = ch
+        else:
+            depth += (ch == "(") - (ch == ")")
+        depths.append(depth)
+    return depths
+
+
 def _whole_partition_aggregate(sql: str) -> tuple[str, list[str]] | None:
     """(aggregate, partition expressions) when the window covers whole partitions."""
     m = _WHOLE_PARTITION.match(sql)
-    if not m or re.search(r"\bover\b", m.group("agg"), re.IGNORECASE):
+    if not m or not _is_one_call(m.group("agg")):
         return None
     parts = m.group("parts")
+    if parts and min(_depths(parts)) < 0:
+        return None  # the last parenthesis closes another window
     if parts and re.search(r"\b(order\s+by|rows|range)\b", parts, re.IGNORECASE):
         return None
     return m.group("agg"), _split_top_level(parts) if parts else []

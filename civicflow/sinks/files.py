@@ -190,28 +190,10 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], fm
     except Exception:
         paths.remove_own(spark, staged)
         raise
-    replaced = []
-    aside = f"{parent}/_replaced/{name}-{paths.stamp()}"
-
-    def leaves(root: str, depth: int) -> list[str]:
-        level = [root]
-        for _ in range(depth):
-            level = [d for x in level for d in paths.list_dirs(spark, x)]
-        return level
-
-    for new in leaves(staged, len(partition_by)):
-        rel = new.split(staged.rsplit("/", 1)[-1], 1)[-1].lstrip("/")
-        target = f"{path}/{rel}"
-        if paths.exists(spark, target):
-            paths.rename(spark, target, f"{aside}/{rel}")
-        paths.rename(spark, new, target)
-        replaced.append(rel)
-    for rel in emptied:
-        if rel not in replaced and paths.exists(spark, f"{path}/{rel}"):
-            paths.rename(spark, f"{path}/{rel}", f"{aside}/{rel}")
-            replaced.append(rel)
-    paths.remove_own(spark, staged)
-    return replaced
+    for part in emptied:
+        if not paths.exists(spark, f"{staged}/{part}"):
+            paths.make_dir(spark, f"{staged}/{part}")
+    return paths.swap_in(spark, staged, path, by_partition=True)
 
 
 def drop_superseded_loads(spark, path: str, fmt: str, schema, batch: str = BATCH, load_col: str = "load_date") -> list[str]:
@@ -222,7 +204,9 @@ def drop_superseded_loads(spark, path: str, fmt: str, schema, batch: str = BATCH
     the rewrite then reads only the affected load partitions.
     """
     hist = spark.read.format(fmt).schema(schema).load(path)
-    pairs = [(r[0], r[1]) for r in hist.select(batch, load_col).distinct().collect()]
+    found = [(r[0], r[1]) for r in hist.select(batch, load_col).distinct().collect()]
+    pairs = [(b, load) for b, load in found if b is not None]
+    unnamed = {load for b, load in found if b is None}
     latest: dict = {}
     for b, load in pairs:
         if load is not None and (b not in latest or load > latest[b]):
@@ -233,9 +217,9 @@ def drop_superseded_loads(spark, path: str, fmt: str, schema, batch: str = BATCH
     keep_in = {load: sorted({b for b, lv in pairs if lv == load and latest[b] == load}, key=str) for load in stale}
     cond = F.lit(False)
     for load, ids in keep_in.items():
-        if ids:
-            cond = cond | ((F.col(load_col) == F.lit(load)) & F.col(batch).isin(ids))
+        # Rows without a batch id belong to no later load, so they stay.
+        cond = cond | ((F.col(load_col) == F.lit(load)) & (F.col(batch).isNull() | F.col(batch).isin(ids)))
     keep = hist.where(F.col(load_col).isin(stale) & cond)
-    emptied = [f"{load_col}={load}" for load, ids in keep_in.items() if not ids]
+    emptied = [f"{load_col}={load}" for load, ids in keep_in.items() if not ids and load not in unnamed]
     cols = [c for c in keep.columns if c != load_col] + [load_col]
     return replace_partitions(keep.select(*cols), path, [load_col], fmt, emptied=emptied)

@@ -58,5 +58,54 @@ def data_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
     return out
 
 
+def _leaves(spark: SparkSession, path: str) -> list[str]:
+    """Relative names of the innermost ``column=value`` folders below ``path``."""
+    inner = [d.rstrip("/").rsplit("/", 1)[-1] for d in list_dirs(spark, path)]
+    inner = [name for name in inner if "=" in name]
+    return [f"{name}/{rest}".rstrip("/") for name in inner for rest in _leaves(spark, f"{path}/{name}") or [""]]
+
+
+def swap_in(spark: SparkSession, staged: str, path: str, by_partition: bool = False) -> list[str]:
+    """Put complete staged contents in place of the table, or of single partitions, at ``path``.
+
+    One rename marks them as committed; :func:`finish_swap` then does the rest, now or, if the
+    process stops at any point, when the table is next opened.
+    """
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    finish_swap(spark, path)
+    rename(spark, staged, f"{parent}/_committed/{name}{'-partitions' if by_partition else ''}")
+    return finish_swap(spark, path)
+
+
+def finish_swap(spark: SparkSession, path: str) -> list[str]:
+    """Complete a committed replacement that was interrupted; returns the partitions replaced.
+
+    What is replaced moves to ``<parent>/_replaced``. An empty staged partition only removes.
+    """
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    aside = f"{parent}/_replaced/{name}-{stamp()}"
+    whole, parts = f"{parent}/_committed/{name}", f"{parent}/_committed/{name}-partitions"
+    if exists(spark, whole):
+        if exists(spark, path):
+            rename(spark, path, aside)
+        rename(spark, whole, path)
+    replaced = []
+    if exists(spark, parts):
+        replaced = _leaves(spark, parts)
+        for part in replaced:
+            if exists(spark, f"{path}/{part}"):
+                rename(spark, f"{path}/{part}", f"{aside}/{part}")
+            if data_files(spark, f"{parts}/{part}"):
+                rename(spark, f"{parts}/{part}", f"{path}/{part}")
+        # The emptied frame is kept with the replaced rows: an earlier run may have made it.
+        rename(spark, parts, f"{parent}/_replaced/{name}-moved-{stamp()}")
+    return replaced
+
+
+def make_dir(spark: SparkSession, path: str) -> None:
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p)
+
+
 def stamp() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")

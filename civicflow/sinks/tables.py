@@ -3,7 +3,7 @@
 A table is a folder of Parquet files. Every rewrite is staged: the new contents are written
 to a sibling staging folder first and then swapped in by renaming folders, so a failure at
 any point before the swap leaves the table as it was, and a plan may read the table it
-replaces. The replaced contents are not deleted; they are moved to
+replaces. A swap that is interrupted is completed when the table is next opened. The replaced contents are not deleted; they are moved to
 ``<parent>/_replaced/<name>-<time>`` for the operator to drop when no reader needs them.
 This assumes one writer per table and is not atomic for concurrent readers.
 
@@ -42,7 +42,8 @@ def table_path(root: str, name: str) -> str:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when the folder exists and holds a committed write."""
+    """True when the folder exists and holds a committed write; completes an interrupted one."""
+    paths.finish_swap(spark, path)
     return paths.exists(spark, f"{path}/_SUCCESS") or bool(paths.data_files(spark, path))
 
 
@@ -69,21 +70,6 @@ def check_schema(df: DataFrame, table: DataFrame) -> DataFrame:
     return df.select(*table.columns)
 
 
-def _swap_in(spark: SparkSession, staged: str, path: str) -> None:
-    if paths.exists(spark, path):
-        parent, name = path.rstrip("/").rsplit("/", 1)
-        aside = f"{parent}/_replaced/{name}-{paths.stamp()}"
-        paths.rename(spark, path, aside)
-        try:
-            paths.rename(spark, staged, path)
-        except Exception:
-            paths.rename(spark, aside, path)
-            raise
-        log.info("replaced %s; previous contents kept at %s", path, aside)
-    else:
-        paths.rename(spark, staged, path)
-
-
 def write_staged(df: DataFrame, path: str, repartition: Column | None = None, files: int | None = None) -> None:
     """Replace the table at ``path`` with ``df`` through a staging folder."""
     spark = df.sparkSession
@@ -94,7 +80,7 @@ def write_staged(df: DataFrame, path: str, repartition: Column | None = None, fi
     except Exception:
         paths.remove_own(spark, staged)
         raise
-    _swap_in(spark, staged, path)
+    paths.swap_in(spark, staged, path)
 
 
 def append(df: DataFrame, path: str) -> None:
@@ -108,11 +94,11 @@ def append(df: DataFrame, path: str) -> None:
 
 
 def overwrite(df: DataFrame, path: str) -> None:
-    """Replace all rows (staged), creating the table when absent."""
+    """Replace all rows (staged), creating the table when absent. A differing schema is rejected first."""
     spark = df.sparkSession
     current = open_table(spark, path)
     if current is not None:
-        df = check_schema(df, current) if set(df.columns) == set(current.columns) else df
+        df = check_schema(df, current)
     write_staged(df, path)
 
 
