@@ -14,7 +14,7 @@ MARKS = punctuation.encode()
 _LETTERS = dict(enumerate(byte_letters()))
 
 #: A worker forgets its known words beyond this many, which bounds its memory.
-MAX_WORDS = 600_000
+MAX_WORDS = 450_000
 LONGEST_KNOWN = 64
 
 
