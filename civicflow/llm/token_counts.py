@@ -30,7 +30,7 @@ CHUNK = 512
 #: Texts are handled in groups of about this many characters.
 GROUP_CHARS = 2_000_000
 #: A worker forgets its compiled transitions when it holds more states than this.
-MAX_STATES = 150_000
+MAX_STATES = 100_000
 
 
 @lru_cache(maxsize=1)
@@ -74,7 +74,7 @@ class Transducer:
         self._columns = np.full(512, -1, np.int32)
         self._width = 0
         self._next = np.full((1024, 64), -1, np.int32)
-        self._emits = np.zeros((1024, 64), np.int32)
+        self._emits = np.zeros((1024, 64), np.uint16)
         self._cuts: dict[str, tuple[int, ...]] = {}
 
     def _merge(self, symbols: list[str]) -> list[str]:
@@ -121,8 +121,8 @@ class Transducer:
             if self._columns[symbol] < 0:
                 self._columns[symbol] = self._width
                 self._width += 1
-        if self._width > self._next.shape[1]:
-            more = ((0, 0), (0, 512 - self._next.shape[1]))
+        while self._width > self._next.shape[1]:
+            more = ((0, 0), (0, self._next.shape[1]))
             self._next = np.pad(self._next, more, constant_values=-1)
             self._emits = np.pad(self._emits, more)
         return self._columns[symbols]
