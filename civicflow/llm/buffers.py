@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Rows are worked on in groups of about this many bytes, which bounds a task's memory.
-GROUP_BYTES = 1_000_000
+GROUP_BYTES = 250_000
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
