@@ -152,7 +152,15 @@ def repeated_starts(texts: DataFrame, length: int) -> DataFrame:
     return spans.groupBy("text_id").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
 
 
-def _without(text: Column, spans: Column, length: int) -> Column:
+def _whole_characters(data: bytes, first: int, last: int) -> tuple[int, int]:
+    """The range widened to the UTF-8 characters that it cuts through."""
+    for _ in range(3):
+        first -= 0 < first < len(data) and data[first] & 0xC0 == 0x80
+        last += last < len(data) and data[last] & 0xC0 == 0x80
+    return first, last
+
+
+def _without(text: Column, spans: Column, length: int, characters: bool) -> Column:
     kind = T.StructType().add("kept", T.BinaryType()).add("n_removed", T.LongType()).add("n_spans", T.LongType())
 
     @F.arrow_udf(kind)
@@ -160,7 +168,8 @@ def _without(text: Column, spans: Column, length: int) -> Column:
         kept, removed, counts = [], [], []
         for text, parts in zip(texts, found):
             data, runs = (text.as_buffer().to_pybytes() if text.is_valid else b""), []
-            for first, last in sorted((p["first"], p["last"] + length) for p in parts.as_py() or ()):
+            ranges = [(p["first"], p["last"] + length) for p in parts.as_py() or ()]
+            for first, last in sorted(_whole_characters(data, *r) if characters else r for r in ranges):
                 if runs and first <= runs[-1][1]:
                     runs[-1][1] = max(runs[-1][1], last)
                 else:
@@ -175,17 +184,18 @@ def _without(text: Column, spans: Column, length: int) -> Column:
     return cut(text, spans)
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, text: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400, text: str = "text", characters: bool = False) -> DataFrame:
     """Each text without the bytes of any string of ``length`` bytes that also starts elsewhere.
 
     Elsewhere is another text or another place in the same one; every occurrence goes, judged on
     the texts as given. Returns ``row`` (the input row, whatever its columns), ``kept`` (bytes),
     ``n_removed`` and ``n_spans`` (runs removed). NULL counts as empty; texts shorter than
-    ``length`` stay whole, and of repeated longer texts nothing does.
+    ``length`` stay whole, and of repeated longer texts nothing does. With ``characters``, a character
+    that is removed in part goes as a whole, so that ``kept`` is valid UTF-8 again.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     rows = docs.select(F.struct("*").alias("row"), whole.alias("text"), F.unhex(F.md5(whole)).alias("text_id"))
     long_ones = rows.filter(F.octet_length("text") >= length).select("text_id", "text")
     spans = repeated_starts(long_ones, length).withColumnRenamed("text_id", "id")
     joined = rows.select("row", "text_id").join(spans, F.col("text_id") == F.col("id"), "left")
-    return joined.select("row", _without(F.col("row")[text], F.col("spans"), length).alias("found")).select("row", "found.*")
+    return joined.select("row", _without(F.col("row")[text], F.col("spans"), length, characters).alias("found")).select("row", "found.*")

@@ -40,9 +40,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the passages that other documents share; those left empty go."""
-    found = remove_repeats(docs, PASSAGE_BYTES)
-    # A cut may fall inside a character, whose other bytes then go too.
-    text = F.when(F.col("n_removed") == 0, F.col("row.text")).otherwise(F.replace(F.try_validate_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit("")))
+    found = remove_repeats(docs, PASSAGE_BYTES, characters=True)
+    text = F.when(F.col("n_removed") == 0, F.col("row.text")).otherwise(F.col("kept").cast("string"))
     changed = found.select("row.*", text.alias("new text"), F.col("n_removed").alias("bytes removed"))
     changed = changed.filter("`bytes removed` = 0 OR length(trim(`new text`)) > 0")
     changed = changed.withColumns({"text": F.col("new text"), "n_chars": F.when(F.col("bytes removed") > 0, F.length("new text")).otherwise(F.col("n_chars"))})

@@ -23,3 +23,13 @@ def test_stages_hand_on_documents(spark, odd_dir, tmp_path):
     assert docs.groupBy("sequence_id").agg({"length": "sum"}).filter("`sum(length)` > 4096").count() == 0
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, spark.read.parquet(f"{odd_dir}/documents.parquet").limit(0), odd_dir).count() == 0
+
+
+def test_cuts_inside_characters_keep_the_rest(spark):
+    # Texts made up for the test; the characters beside the passage share a byte.
+    passage = "".join(f" word{i}" for i in range(60))
+    texts = ["one \ufffd \u00e9" + passage + "\u00e9 first", "two \u0129" + passage + "\u00e8 second", "alone"]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "doc_id long, text string, n_chars int")
+    found = corpus_pipeline.cut_repeated_passages(spark, docs, "").orderBy("doc_id").collect()
+    assert [r.text for r in found] == ["one \ufffd  first", "two  second", "alone"]
+    assert [r.n_chars for r in found] == [len(r.text) for r in found]
