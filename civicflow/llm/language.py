@@ -17,6 +17,8 @@ UNKNOWN = "und"
 LONGEST_GRAM = 4
 #: Bounds of the model: training texts, and words and letter groups kept per language.
 TRAINING_TEXTS = 20_000
+#: However many languages share the training texts, each has a part of at least this many.
+LEAST_PART = 50
 MODEL_WORDS = 20_000
 MODEL_GRAMS = 20_000
 #: Words whose scores a worker remembers.
@@ -71,15 +73,37 @@ def _remembered(shared: Broadcast) -> _Remembered:
     return _Remembered(shared.value)
 
 
+def _part_of_each(sizes: Iterable[int], limit: int) -> float:
+    """The most texts to take of any language so that all take ``limit`` together."""
+    sizes, left = sorted(sizes), limit
+    for place, size in enumerate(sizes):
+        part = left / (len(sizes) - place)
+        if size > part:
+            return max(part, LEAST_PART)
+        left -= size
+    return max(limit, LEAST_PART)
+
+
+def _training_texts(texts: DataFrame, limit: int) -> DataFrame:
+    """About ``limit`` distinct texts, dealt evenly to the languages; small languages give all they have."""
+    texts = texts.filter("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text", F.xxhash64("text").alias("hash"))
+    sizes = {r["lang"]: r["count"] for r in texts.select("lang", "hash").distinct().groupBy("lang").count().collect()}
+    part = _part_of_each(sizes.values(), limit)
+    shares = [(lang, min(1.0, part / size)) for lang, size in sizes.items()]
+    shares = F.broadcast(texts.sparkSession.createDataFrame(shares, "lang string, share double"))
+    chosen = texts.join(shares, "lang").filter(F.pmod("hash", F.lit(1_000_000_007)) < F.col("share") * 1_000_000_007)
+    return chosen.select("lang", "text", "hash").dropDuplicates(["lang", "hash"])
+
+
 def learn(texts: DataFrame, limit: int = TRAINING_TEXTS) -> LanguageModel:
     """The model of ``texts`` (``text``, ``lang``), from a fixed choice of about ``limit`` of them.
 
+    Copies of a text count once. The limit is divided among the languages, and one with fewer texts
+    than its part gives all of them and leaves the rest to the others.
     Words and letter groups are counted by Spark; the driver gets at most MODEL_WORDS and
     LONGEST_GRAM * MODEL_GRAMS of the most frequent for each language.
     """
-    texts = texts.filter("lang IS NOT NULL")
-    share = min(1.0, limit / max(1, texts.count()))
-    chosen = texts.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    chosen = _training_texts(texts, limit)
     words = chosen.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("part"))
     words = words.groupBy("lang", "part").count().select("lang", F.lit(0).alias("size"), "part", "count")
     padded = F.concat(F.lit("^"), "part", F.lit("$"))

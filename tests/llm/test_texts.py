@@ -134,6 +134,19 @@ def test_language_of_unseen_texts(spark, odd_docs):
     assert detect_language(tests, none).filter("lang_pred != 'und'").count() == 0
 
 
+def test_rare_languages_stay_in_the_model(spark):
+    # Texts made up for the test: one common language, one rare, and a large group of copies.
+    rows = [("aa", f"tere mina {'abcdefghij'[i % 10]}{'klmnopqrst'[i // 10 % 10]} kala") for i in range(6000)]
+    rows += [("aa", f"olen {chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i // 676)} mina") for i in range(6000)]
+    rows += [("bb", f"wxyz qwop{chr(97 + i)}") for i in range(5)] + [("cc", "ggg hhh")] * 3000 + [("cc", "vuvu rrr")]
+    model = learn(spark.createDataFrame(rows, "lang string, text string"), limit=200)
+    assert model.languages == ["aa", "bb", "cc"]
+    once = model.word("ggg") - model.word("vuvu")
+    assert once == pytest.approx([0, 0, 0])
+    tests = spark.createDataFrame([("bb", "qwopa"), ("bb", "qwope"), ("cc", "vuvu")], "want string, text string")
+    assert detect_language(tests, model).filter("lang_pred != row.want").count() == 0
+
+
 def test_mix_meets_capped_targets(spark, odd_docs):
     rng = random.Random(6)
     rows = [(i, "w " * rng.randrange(1, 40), s) for i, s in enumerate(["a"] * 900 + ["b"] * 300 + ["c"] * 300 + [None] * 60)]
