@@ -7,7 +7,8 @@ over the points rules out most pairs without looking at the sets; those left are
 One tree over a whole corpus would be passed from task to task, and random points in many
 dimensions leave few boxes apart. Texts are therefore first dealt to buckets by the smallest
 hashes of their sets, so many times that a pair at the threshold meets with a chance of all but
-``1e-7``, and the tree works within a bucket. Texts with equal sets are handled as one.
+``1e-7``, and the tree works within a bucket. Large buckets are split into blocks, each pair of which
+is a task of its own. Texts with equal sets are handled as one.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicflow.llm.buffers import RangeHashes, mix, row_groups, text_bytes
@@ -32,6 +33,8 @@ BANDS, ROWS = 45, 5
 #: A verified set keeps this many bytes of each hash.
 KEPT_BYTES = 5
 LEAF = 32
+#: About so many texts of a bucket are compared by their points at once, and so many hashes of their sets.
+BLOCK_TEXTS, BLOCK_HASHES = 1_000, 500_000
 
 _FACTORS = (mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _PLACES = mix(np.arange(1000, 1000 + max(WORDS, ROWS) + 1, dtype=np.uint64)) | np.uint64(1)
@@ -136,13 +139,64 @@ def _possible(points: np.ndarray, sizes: np.ndarray, percent: int) -> Iterator[t
             yield order[x[x < y]], order[y[x < y]]
 
 
-def _pairs_in_bucket(bucket: pd.DataFrame, percent: int) -> pd.DataFrame:
-    """Pairs of a bucket that may be similar and lie in components not yet joined."""
-    points = _unpacked(bucket["point"])
-    ids, parts = bucket["id"].to_numpy(), bucket["part"].to_numpy()
-    found = [(ids[a][parts[a] != parts[b]], ids[b][parts[a] != parts[b]]) for a, b in _possible(points, bucket["size"].to_numpy(), percent)]
-    a, b = (np.concatenate([f[k] for f in found]) if found else ids[:0] for k in (0, 1))
-    return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+def in_blocks(members: DataFrame, weight: Column, limit: int) -> DataFrame:
+    """``members`` of each ``bucket`` with the pairs of blocks (``first``, ``second``) they belong to.
+
+    Blocks weigh about ``limit``. Any two members of a bucket share at least one pair of blocks.
+    """
+    blocks = members.groupBy("bucket").agg(F.ceil(F.sum(weight) / limit).alias("blocks"))
+    dealt = members.join(blocks, "bucket").withColumn("side", F.pmod(F.xxhash64("id"), F.col("blocks")))
+    partners = F.transform(
+        F.sequence(F.lit(0), F.col("blocks") - 1),
+        lambda other: F.struct(F.least("side", other).alias("first"), F.greatest("side", other).alias("second")),
+    )
+    return dealt.withColumn("pair", F.explode(partners)).select(*members.columns, "pair.first", "pair.second")
+
+
+def _near_in_block(block: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Members of a block that may be similar to one of a component not yet joined with theirs."""
+    points, parts = _unpacked(block["point"]), block["part"].to_numpy()
+    near = np.zeros(len(block), bool)
+    for a, b in _possible(points, block["size"].to_numpy(), percent):
+        apart = parts[a] != parts[b]
+        near[a[apart]] = near[b[apart]] = True
+    return block.loc[near, ["bucket", "id", "size", "part"]]
+
+
+def _links_in_block(block: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Links of a block that join two components, verified on the whole sets: fewer than its members."""
+    sizes = block["grams"].map(len).to_numpy() // KEPT_BYTES
+    order = np.argsort(sizes, kind="stable")
+    sizes, ids, parts = sizes[order], block["id"].to_numpy()[order], block["part"].to_numpy()[order]
+    hashes = np.unique(_hashes(b"".join(block["grams"].iloc[order])), return_inverse=True)[1]
+    starts = np.append(0, np.cumsum(sizes))
+    lasts = np.searchsorted(sizes, 100 * sizes // percent, "right")
+    own, found = np.zeros(len(hashes), bool), []
+    for at, last in enumerate(lasts.tolist()):
+        others = slice(at + 1, last)
+        if (parts[others] == parts[at]).all():
+            continue
+        own[hashes[starts[at] : starts[at + 1]]] = True
+        common = np.add.reduceat(own[hashes[starts[at + 1] : starts[last]]], starts[others] - starts[at + 1], dtype=np.int64)
+        own[hashes[starts[at] : starts[at + 1]]] = False
+        linked = (100 * common >= percent * (sizes[at] + sizes[others] - common)) & (parts[others] != parts[at])
+        joined, places = np.unique(parts[others][linked], return_index=True)
+        found += [(ids[at], other) for other in ids[others][linked][places]]
+        parts[np.isin(parts, joined)] = parts[at]
+    return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
+
+
+def _hashes(kept: bytes) -> np.ndarray:
+    narrow = np.frombuffer(kept, np.uint8).reshape(-1, KEPT_BYTES)
+    wide = np.zeros((len(narrow), 8), np.uint8)
+    wide[:, :KEPT_BYTES] = narrow
+    return wide.view(">u8").ravel().astype(np.uint64)
+
+
+def _sets(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """(id, grams): the sets of the texts that ``ids`` names."""
+    ids = broadcast_if_small(ids.distinct())
+    return texts.join(ids, "id", "left_semi").mapInArrow(_grams, "id long, grams binary").checkpoint()
 
 
 def _similar(pairs: DataFrame, described: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -157,12 +211,9 @@ def _similar(pairs: DataFrame, described: DataFrame, texts: DataFrame, percent:
     def verified(left: pd.Series, right: pd.Series) -> pd.Series:
         out = []
         for x, y in zip(left, right):
-            both = np.frombuffer(x + y, np.uint8).reshape(-1, KEPT_BYTES)
-            wide = np.zeros((len(both), 8), np.uint8)
-            wide[:, :KEPT_BYTES] = both
-            merged = np.sort(wide.view(">u8").ravel().astype(np.uint64))
+            merged = np.sort(_hashes(x + y))
             common = int((merged[1:] == merged[:-1]).sum())
-            out.append(100 * common >= percent * (len(both) - common))
+            out.append(100 * common >= percent * (len(merged) - common))
         return pd.Series(out, dtype=bool)
 
     def side(name: str, columns: list[str], frame: DataFrame) -> DataFrame:
@@ -172,8 +223,7 @@ def _similar(pairs: DataFrame, described: DataFrame, texts: DataFrame, percent:
     near = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
     close = points.filter(near).filter(allowed("point_a", "point_b", F.col("size_a") + F.col("size_b")))
     close = close.select("a", "b").checkpoint()
-    ids = broadcast_if_small(close.select(F.explode(F.array("a", "b")).alias("id")).distinct())
-    sets = texts.join(ids, "id", "left_semi").mapInArrow(_grams, "id long, grams binary").checkpoint()
+    sets = _sets(texts, close.select(F.explode(F.array("a", "b")).alias("id")))
     both = close.join(side("a", ["grams"], sets), "a").join(side("b", ["grams"], sets), "b")
     return both.filter(verified("grams_a", "grams_b")).select("a", "b").checkpoint()
 
@@ -205,9 +255,13 @@ def join_similar(docs: DataFrame, percent: int = 80, key: str = "doc_id", text:
     open_ = open_.select("bucket", "id", F.coalesce("component", "id").alias("part"))
     split = open_.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low != high")
     members = open_.join(split.select("bucket"), "bucket").join(distinct.select("id", "size", "point"), "id")
-    more = members.groupBy("bucket").applyInPandas(lambda b: _pairs_in_bucket(b, percent), "a long, b long").distinct()
-    more = more.join(stars, ["a", "b"], "left_anti")
-    links = links.union(_similar(more, distinct, texts, percent))
+    near = in_blocks(members, F.lit(1), BLOCK_TEXTS).groupBy("bucket", "first", "second").applyInPandas(
+        lambda block: _near_in_block(block, percent), "bucket long, id long, size long, part long"
+    )
+    near = near.distinct().checkpoint()
+    sets = _sets(texts, near.select("id")).filter("length(grams) > 0")
+    compared = in_blocks(near, F.col("size"), BLOCK_HASHES).join(sets, "id").groupBy("bucket", "first", "second")
+    links = links.union(compared.applyInPandas(lambda block: _links_in_block(block, percent), "a long, b long"))
     same = filled.select("id", "sums", "size").join(heads, ["sums", "size"])
     parts = connected_components(links.union(same.filter("id != head").select("id", "head")))
     return described.select("id", "size").join(parts, F.col("id") == F.col("node"), "left").select(

@@ -8,7 +8,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from civicflow.llm import ngram_join
 from civicflow.llm.components import connected_components
 from civicflow.llm.ngram_join import join_similar
 from civicflow.llm.suffix_dedup import remove_repeats
@@ -86,6 +88,31 @@ def test_ngram_groups_equal_brute_force(spark):
     assert join_similar(frame.limit(0)).count() == 0
 
 
+def test_large_buckets_are_compared_in_blocks(spark, monkeypatch):
+    members = spark.range(3000).selectExpr("id % 2 AS bucket", "id")
+    groups = {}
+    for r in ngram_join.in_blocks(members, F.lit(1), 100).collect():
+        groups.setdefault((r.bucket, r.first, r.second), set()).add(r.id)
+    assert max(map(len, groups.values())) < 300
+    met = {(a, b) for ids in groups.values() for a in ids if a < 20 for b in ids}
+    assert met == {(a, b) for a in range(20) for b in range(a % 2, 3000, 2)}
+
+    # Texts from one template, most of them alike but below the threshold.
+    monkeypatch.setattr(ngram_join, "BLOCK_TEXTS", 20)
+    monkeypatch.setattr(ngram_join, "BLOCK_HASHES", 2000)
+    rng = random.Random(9)
+    template, texts = [f"w{i}" for i in range(120)], []
+    for i in range(150):
+        start = rng.randrange(0, 100)
+        texts.append(template[:start] + [f"x{i}n{k}" for k in range(rng.choice([4, 12, 16]))] + template[start + 10 :])
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in texts]
+    links = [(i, j) for i in range(150) for j in range(i) if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])]
+    expected = roots(range(150), links)
+    assert 20 < len(set(expected.values())) < 150
+    frame = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in join_similar(frame).collect()} == expected
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     centres = rng.standard_normal((8, 16))
