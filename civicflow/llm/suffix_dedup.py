@@ -10,6 +10,8 @@ strings mostly share theirs. A stretch of strings that share a gram is one entry
 3. Of the rest, mostly the ends of repeated passages, one copy each is range-partitioned by gram
    (Spark samples the splitters) and sorted, and each run of equal grams is compared string by
    string, also where it crosses from one batch to the next.
+4. A gram with very many stretches, such as a common short passage, would make too long a run. Its
+   strings are counted by their hashes instead, which spreads them over all tasks.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ from civicflow.llm.buffers import RangeHashes, mix, row_groups, text_bytes
 
 #: Low bits of a selection that hold the place; ties go to the first place, which copies share.
 PLACE_BITS = np.uint64(31)
+#: Strings of grams with more stretches than this are counted one by one.
+LONGEST_RUN = 1_000
 
 
 def _least_ahead(values: np.ndarray, width: int) -> np.ndarray:
@@ -60,6 +64,28 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nd
     return text, grams[chosen[first]], whole, first - offsets[text], last - offsets[text]
 
 
+def _strings(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, place in the row and hash of every string of ``length`` bytes; no row is shorter."""
+    counts = np.diff(offsets) - length + 1
+    rows = np.repeat(np.arange(len(counts)), counts)
+    inner = np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts)
+    places = offsets[rows] - offsets[0] + inner
+    return rows, inner, RangeHashes(data[offsets[0] : offsets[-1]]).of(places, places + length)
+
+
+def _single_strings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """One row for each string of each stretch; gram and hash together are its 128-bit key."""
+    for batch in batches:
+        data, offsets = text_bytes_of_binary(pa.chunked_array([batch.column("bytes")]))
+        first = batch.column("first").to_numpy()
+        for a, b in row_groups(offsets):
+            rows, inner, strings = _strings(data, offsets[a : b + 1], length)
+            at = pa.array(rows + a)
+            columns = [batch.column(name).take(at) for name in ("text_id", "gram", "n")]
+            columns += [pa.array(strings.view(np.int64)), pa.array(first[rows + a] + inner, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["text_id", "gram", "n", "string", "first"])
+
+
 def _repeats_in_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Repeated starts within stretches sorted by gram; the last gram of a batch waits for the next."""
     held = None
@@ -67,11 +93,7 @@ def _repeats_in_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator
     def compared(table: pa.Table) -> pa.RecordBatch:
         data, offsets = text_bytes_of_binary(table.column("bytes"))
         times, first = table.column("n").to_numpy(), table.column("first").to_numpy()
-        counts = np.diff(offsets) - length + 1
-        rows = np.repeat(np.arange(len(counts)), counts)
-        inner = np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts)
-        places = offsets[rows] - offsets[0] + inner
-        strings = RangeHashes(data[offsets[0] : offsets[-1]]).of(places, places + length)
+        rows, inner, strings = _strings(data, offsets, length)
         order = np.argsort(strings, kind="stable")
         equal = strings[order][1:] == strings[order][:-1]
         again = np.zeros(len(rows), bool)
@@ -130,25 +152,32 @@ def repeated_starts(texts: DataFrame, length: int) -> DataFrame:
     entries = texts.mapInArrow(described, "text_id binary, gram long, whole long, first long, last long")
     entries = entries.withColumns({"first": F.col("first").cast("int"), "last": F.col("last").cast("int")}).checkpoint()
     grams = entries.groupBy("gram").agg(F.count("*").alias("n"), (F.min("whole") != F.max("whole")).alias("mixed"))
-    repeated = entries.join(grams.filter("n > 1").drop("n"), "gram").checkpoint()
-    kinds = repeated.groupBy("gram", "whole", "mixed").agg(
+    grams = grams.filter("n > 1").select("gram", "mixed", (F.col("n") > LONGEST_RUN).alias("crowded"))
+    repeated = entries.join(grams, "gram").checkpoint()
+    kinds = repeated.groupBy("gram", "whole", "mixed", "crowded").agg(
         F.count("*").alias("n"), F.first(F.struct("text_id", "first", "last")).alias("one")
     ).checkpoint()
     copies = kinds.filter("n > 1").select(F.col("gram").alias("g"), F.col("whole").alias("w"))
     copied = repeated.join(copies, (F.col("gram") == F.col("g")) & (F.col("whole") == F.col("w")), "left_semi")
 
-    wanted = kinds.filter("mixed").select("one.text_id", F.struct("gram", "n", "one.first", "one.last").alias("entry"))
+    wanted = kinds.filter("mixed").select("one.text_id", F.struct("gram", "n", "crowded", "one.first", "one.last").alias("entry"))
     wanted = wanted.groupBy("text_id").agg(F.collect_list("entry").alias("entries"))
     sources = texts.join(wanted.select("text_id"), "text_id", "left_semi").dropDuplicates(["text_id"])
     size = F.col("entry.last") - F.col("entry.first") + length
     cut = sources.select("text_id", F.col("text").cast("binary").alias("text")).join(wanted, "text_id")
     cut = cut.select("text_id", "text", F.explode("entries").alias("entry")).select(
-        "text_id", "entry.gram", F.col("entry.n").alias("n"), F.col("entry.first").cast("long").alias("first"),
+        "text_id", "entry.gram", "entry.crowded", F.col("entry.n").alias("n"), F.col("entry.first").cast("long").alias("first"),
         F.substring("text", F.col("entry.first") + 1, size).alias("bytes"),
     )
-    runs = cut.repartitionByRange("gram").sortWithinPartitions("gram")
+    runs = cut.filter("NOT crowded").repartitionByRange("gram").sortWithinPartitions("gram")
     partly = runs.mapInArrow(lambda b: _repeats_in_runs(b, length), "text_id binary, first long, last long")
-    spans = copied.select("text_id", "first", "last").union(partly)
+    single = cut.filter("crowded").mapInArrow(
+        lambda b: _single_strings(b, length), "text_id binary, gram long, n long, string long, first long"
+    )
+    again = single.groupBy("gram", "string").agg(F.count("*").alias("times")).filter("times > 1").drop("times")
+    # Stretches with whole copies are known to repeat.
+    crowded = single.filter("n = 1").join(again, ["gram", "string"], "left_semi").select("text_id", "first", F.col("first").alias("last"))
+    spans = copied.select("text_id", "first", "last").union(partly).union(crowded)
     return spans.groupBy("text_id").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
 
 

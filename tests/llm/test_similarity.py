@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from civicflow.llm import ngram_join
+from civicflow.llm import ngram_join, suffix_dedup
 from civicflow.llm.components import connected_components
 from civicflow.llm.ngram_join import join_similar
 from civicflow.llm.suffix_dedup import remove_repeats
@@ -61,6 +61,29 @@ def test_repeated_strings_equal_brute_force(spark):
     assert remove_repeats(frame.limit(0), 20).count() == 0
 
 
+def test_common_short_passages_are_not_gathered(spark, monkeypatch):
+    # A passage shorter than the wanted length in all texts; some also share what stands beside it.
+    monkeypatch.setattr(suffix_dedup, "LONGEST_RUN", 20)
+    longest, runs = spark.sparkContext.accumulator(0), suffix_dedup._repeats_in_runs
+
+    def watched(batches, length):
+        def seen():
+            for batch in batches:
+                longest.add(sum(n - 20 for n in Counter(batch.column("gram").to_pylist()).values() if n > 20))
+                yield batch
+
+        return runs(seen(), length)
+
+    monkeypatch.setattr(suffix_dedup, "_repeats_in_runs", watched)
+    rng = random.Random(3)
+    sides = ["".join(rng.choice("abcdefgh") for _ in range(60)) for _ in range(300)]
+    texts = [sides[i] + "a common passage" + sides[-1 - i // 2 if i % 5 else i] for i in range(200)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = remove_repeats(frame, 24).selectExpr("row.doc_id", "n_removed", "n_spans", "kept").orderBy("doc_id").collect()
+    assert [(r.n_removed, r.n_spans, bytes(r.kept)) for r in found] == list(covered([t.encode() for t in texts], 24))
+    assert longest.value == 0
+
+
 def test_ngram_groups_equal_brute_force(spark):
     rng = random.Random(8)
     words = [f"w{i}" for i in range(300)]
