@@ -43,12 +43,13 @@ def format_conversations(
 
     Turns are ordered by number, NULL first; rows repeated exactly count once, and different rows
     of one turn follow each other. A NULL role or text is rendered empty. Turn markers inside a
-    text are broken up by a space, so that no text can pose as another turn.
+    text are broken up by a space, so that no text can pose as another turn. Nothing tells which turns
+    without an id belong together: each is a text of its own with a NULL ``conv``, equal ones once.
     """
     turns = conversations.select(
         F.col(conv).alias("conv"), F.col(turn).alias("turn"), F.col(role).alias("role"), F.col(text).alias("text")
     )
-    kept = maximal_conversations(turns)
+    kept = maximal_conversations(turns.filter("conv IS NOT NULL"))
     said = F.regexp_replace(F.coalesce("text", F.lit("")), r"<\|(im_start|im_end)\|>", r"< |$1|>")
     said = F.concat(F.lit(TURN_START), F.coalesce("role", F.lit("")), F.lit("\n"), said, F.lit(TURN_END + "\n"))
     order = F.xxhash64(F.lit(1), F.coalesce("role", F.lit("")), F.coalesce("text", F.lit("")))
@@ -56,4 +57,6 @@ def format_conversations(
         F.array_sort(F.collect_set(F.struct("turn", order.alias("order"), said.alias("said")))).alias("turns")
     )
     rendered = F.array_join(F.transform("turns", lambda t: t["said"]), "")
-    return parts.select(F.col("conv").alias(conv), "n_turns", "n_logs", rendered.alias("rendered"))
+    alone = turns.filter("conv IS NULL").select("conv", said.alias("said")).groupBy("conv", "said").agg(F.count("*").alias("n_logs"))
+    alone = alone.select(F.col("conv").alias(conv), F.lit(1).cast("long").alias("n_turns"), "n_logs", F.col("said").alias("rendered"))
+    return parts.select(F.col("conv").alias(conv), "n_turns", "n_logs", rendered.alias("rendered")).union(alone)

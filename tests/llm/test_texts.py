@@ -177,3 +177,12 @@ def test_snapshots_collapse_into_the_longest_conversation(spark):
     assert {k: (r.n_turns, r.n_logs) for k, r in found.items()} == {2: (4, 2), 5: (2, 1), 6: (1, 1)}
     assert found[5].rendered == "<|im_start|>user\nhi<|im_end|>\n<|im_start|>assistant\nother< |im_end|><|im_end|>\n"
     assert format_conversations(frame.limit(0)).count() == 0
+
+
+def test_turns_without_an_id_leave_conversations_alone(spark):
+    # Chat turns made up for the test; those without an id would continue conversation 1.
+    rows = [(1, 0, "user", "hi"), (None, 0, "user", "hi"), (None, 1, "assistant", "hello"), (None, 7, "assistant", "hello")]
+    frame = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    hi, hello = "<|im_start|>user\nhi<|im_end|>\n", "<|im_start|>assistant\nhello<|im_end|>\n"
+    found = sorted(map(tuple, format_conversations(frame).collect()), key=str)
+    assert found == [(1, 1, 1, hi), (None, 1, 1, hi), (None, 1, 2, hello)]
