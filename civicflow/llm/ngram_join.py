@@ -85,7 +85,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 sizes.append(len(hashes))
                 sums.append(np.array([hashes.sum(dtype=np.uint64), mix(hashes).sum(dtype=np.uint64)]).tobytes())
                 counts = np.bincount((hashes & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS)
-                points.append(zlib.compress(np.minimum(counts, 65535).astype(np.uint16).tobytes(), 1))
+                points.append(zlib.compress(counts.astype(np.uint32).tobytes(), 1))
                 buckets.append(_buckets(hashes) if len(hashes) else [])
             yield pa.RecordBatch.from_arrays(
                 [
@@ -113,7 +113,7 @@ def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _unpacked(points: pd.Series) -> np.ndarray:
-    return np.frombuffer(b"".join(map(zlib.decompress, points)), np.uint16).reshape(-1, GROUPS).astype(np.int64)
+    return np.frombuffer(b"".join(map(zlib.decompress, points)), np.uint32).reshape(-1, GROUPS).astype(np.int64)
 
 
 def _possible(points: np.ndarray, sizes: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:

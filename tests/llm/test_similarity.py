@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -111,6 +112,14 @@ def test_ngram_groups_equal_brute_force(spark):
     assert join_similar(frame.limit(0)).count() == 0
 
 
+def test_points_of_very_long_texts_are_exact(monkeypatch):
+    hashes = np.arange(70_000, dtype=np.uint64) * np.uint64(ngram_join.GROUPS)
+    monkeypatch.setattr(ngram_join, "shingle_sets", lambda data, offsets: [hashes])
+    batch = pa.RecordBatch.from_arrays([pa.array([1]), pa.array(["a long text"])], ["id", "text"])
+    point = next(ngram_join._describe([batch])).column("point").to_pylist()
+    assert ngram_join._unpacked(point).max() == 70_000
+
+
 def test_large_buckets_are_compared_in_blocks(spark, monkeypatch):
     members = spark.range(3000).selectExpr("id % 2 AS bucket", "id")
     groups = {}
