@@ -100,8 +100,8 @@ def learn(texts: DataFrame, limit: int = TRAINING_TEXTS) -> LanguageModel:
 
     Copies of a text count once. The limit is divided among the languages, and one with fewer texts
     than its part gives all of them and leaves the rest to the others.
-    Words and letter groups are counted by Spark; the driver gets at most MODEL_WORDS and
-    LONGEST_GRAM * MODEL_GRAMS of the most frequent for each language.
+    Words and letter groups are counted by Spark. MODEL_WORDS and LONGEST_GRAM * MODEL_GRAMS of the
+    most frequent of each language are chosen; the driver gets their counts in all languages.
     """
     chosen = _training_texts(texts, limit)
     words = chosen.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("part"))
@@ -118,6 +118,7 @@ def learn(texts: DataFrame, limit: int = TRAINING_TEXTS) -> LanguageModel:
     grams = grams.groupBy("lang", "gram").agg(F.sum("count").alias("count")).select("lang", "gram.size", "gram.part", "count")
     order = Window.partitionBy("lang", "size").orderBy(F.desc("count"), "part")
     kept = words.union(grams).withColumn("place", F.row_number().over(order))
+    kept = kept.withColumn("place", F.min("place").over(Window.partitionBy("size", "part")))
     kept = kept.filter(F.col("place") <= F.when(F.col("size") == 0, MODEL_WORDS).otherwise(MODEL_GRAMS))
     rows = kept.select("lang", "size", "part", "count").collect()
     return LanguageModel(sorted({r["lang"] for r in rows}), rows)

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from civicflow.llm import language
 from civicflow.llm.conversations import format_conversations
 from civicflow.llm.language import detect_language, learn
 from civicflow.llm.mixing import mix, repeated
@@ -147,6 +148,13 @@ def test_rare_languages_stay_in_the_model(spark):
     assert detect_language(tests, model).filter("lang_pred != row.want").count() == 0
 
 
+def test_chosen_words_count_in_every_language(spark, monkeypatch):
+    monkeypatch.setattr(language, "MODEL_WORDS", 2)
+    rows = [("aa", "tere tere tere mina mina kala"), ("bb", "kala kala kala wx wx")]
+    model = learn(spark.createDataFrame(rows, "lang string, text string"))
+    assert model.word("kala") == pytest.approx(np.log([1.5 / 8.5, 3.5 / 7.5]))
+
+
 def test_mix_meets_capped_targets(spark, odd_docs):
     rng = random.Random(6)
     rows = [(i, "w " * rng.randrange(1, 40), s) for i, s in enumerate(["a"] * 900 + ["b"] * 300 + ["c"] * 300 + [None] * 60)]
