@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from civicflow.llm.conversations import format_conversations
 from civicflow.llm.language import detect_language, learn
+from civicflow.llm.main_text import extract_main_text
 from civicflow.llm.mixing import mix
 from civicflow.llm.ngram_join import join_similar
 from civicflow.llm.packing import pack
 from civicflow.llm.quality_model import score_quality
 from civicflow.llm.quality_rules import vote_on_quality
+from civicflow.llm.ranked_search import search
 from civicflow.llm.suffix_dedup import remove_repeats
 from civicflow.llm.token_counts import count_tokens
 from civicflow.llm.vector_dedup import link_vectors
@@ -131,3 +133,14 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    found = extract_main_text(table(spark, data_dir, "pages"))
+    return found.select("row.page_id", "row.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def documents_for_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, to look for leaked items."""
+    return search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
