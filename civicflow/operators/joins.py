@@ -1,10 +1,9 @@
-"""Equi-joins on composite text keys where a key with a NULL part never matches.
+"""Equi-joins on composite keys where a key with a NULL part never matches.
 
-Spark hashes every row whose key has a NULL part to the same shuffle partition. When many
-rows have NULL parts (a column missing from a whole delivery, say), one task gets them all.
-Such rows can never match, so their join key is replaced by a sentinel that carries a side
-tag (so the two sides never equal each other), the scan partition and a hash of the row:
-the rows spread over the shuffle and still come out unmatched. Each side is scanned once.
+Spark hashes every row whose key has the same NULL parts to the same shuffle partition. When many
+rows have NULL parts (a column missing from a whole delivery, say), one task gets them all. Such
+rows can never match, so a further join column, the same number for all complete keys, spreads them
+by their contents. Keys compare in their own types, and each side is scanned once.
 """
 
 from __future__ import annotations
@@ -13,26 +12,22 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
-def _complete(keys: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & F.col(k).isNotNull()
-    return cond
+def has_map(kind: T.DataType) -> bool:
+    """True for maps and anything that holds one: values that Spark can neither order nor hash."""
+    if isinstance(kind, T.StructType):
+        return any(has_map(f.dataType) for f in kind.fields)
+    return isinstance(kind, T.MapType) or (isinstance(kind, T.ArrayType) and has_map(kind.elementType))
 
 
-def with_join_keys(df: DataFrame, keys: Sequence[str], tag: str) -> tuple[DataFrame, list[str]]:
-    """Add ``__jk_<n>`` join columns: the keys, or a spread sentinel when a part is NULL."""
-    complete = _complete(keys)
-    sentinel = F.concat(
-        F.lit(f"\u0000{tag}:"), F.spark_partition_id().cast("string"), F.lit(":"),
-        F.xxhash64(*[F.col(c) for c in df.columns]).cast("string"),
-    )
-    names = [f"__jk_{i}" for i in range(len(keys))]
-    cols = [F.when(complete, F.col(k).cast("string")).otherwise(sentinel if i == 0 else F.lit(""))
-            .alias(names[i]) for i, k in enumerate(keys)]
-    return df.select("*", *cols), names
+def _spread(df: DataFrame, keys: Sequence[str]) -> Column:
+    complete = F.lit(True)
+    for k in keys:
+        complete = complete & F.col(k).isNotNull()
+    contents = [F.col(f.name) for f in df.schema.fields if not has_map(f.dataType)]
+    return F.when(complete, F.lit(0).cast("long")).otherwise(F.xxhash64(F.spark_partition_id(), *contents))
 
 
 def join_never_null(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -42,10 +37,8 @@ def join_never_null(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     columns are coalesced from the left, then the right (as a join on column names does).
     """
     keys = list(keys)
-    lj, names = with_join_keys(left, keys, "l")
-    rj, _ = with_join_keys(right.select(*[F.col(k).alias(f"__r_{k}") if k in keys else F.col(k)
-                                          for k in right.columns]), [f"__r_{k}" for k in keys], "r")
-    j = lj.join(rj, names, how)
+    a = left.withColumn("__l_spread", _spread(left, keys))
+    b = right.select(*[F.col(c).alias(f"__r_{c}") if c in keys else F.col(c) for c in right.columns], _spread(right, keys).alias("__r_spread"))
+    same = [F.col(k) == F.col(f"__r_{k}") for k in keys] + [F.col("__l_spread") == F.col("__r_spread")]
     out = [F.coalesce(F.col(k), F.col(f"__r_{k}")).alias(k) if k in keys else F.col(k) for k in left.columns]
-    out += [F.col(c) for c in right.columns if c not in keys]
-    return j.select(*out)
+    return a.join(b, same, how).select(*out, *[F.col(c) for c in right.columns if c not in keys])

@@ -15,6 +15,8 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civicflow.operators.joins import has_map
+
 BATCH_COLUMN = "file_id"
 
 # A window's opening, or quoted text, which is matched first so that it is never edited.
@@ -158,6 +160,25 @@ def filter_rows(df: DataFrame, predicate: str | Column) -> DataFrame:
     return df.where(F.expr(predicate) if isinstance(predicate, str) else predicate)
 
 
+JOIN_KINDS = ("inner", "left")
+
+
+def join_dataset(df: DataFrame, other: DataFrame, on: Sequence[str] | str, how: str = "inner") -> DataFrame:
+    """Add the columns of ``other`` to the rows with equal ``on`` columns; NULL matches nothing.
+
+    Columns that both sides have beside those of ``on`` keep the values of ``df``.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    return df.join(other.select(*keys, *[c for c in other.columns if c not in df.columns]), keys, how).select(
+        *df.columns, *[c for c in other.columns if c not in df.columns]
+    )
+
+
+def aggregate_rows(df: DataFrame, by: Sequence[str], fields: Iterable[Mapping[str, str]]) -> DataFrame:
+    """One row per combination of ``by`` values, NULL being one, with the aggregates of ``fields``."""
+    return df.groupBy(*by).agg(*[F.expr(f["expression"]).alias(f["name"]) for f in fields])
+
+
 def stamp_load(
     df: DataFrame,
     domain: str = "demography",
@@ -184,22 +205,30 @@ def select_slice(
     return df.where(F.col(category) == value).select(*keys, F.col(measure).alias(alias))
 
 
+def row_version(df: DataFrame, order_by: Sequence[str | Column] = ()) -> list[str | Column]:
+    """The columns that order the rows of a key: ``order_by``, or else ``_metadata`` where rows have it."""
+    return list(order_by) or [c for c in df.columns if c == "_metadata"]
+
+
 def latest_per_key(
-    df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column]
+    df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column] = ()
 ) -> DataFrame:
     """Keep one row per key: the one with the greatest version.
 
-    NULL keys group together and NULL versions sort last. Remaining ties are broken on the
-    other columns, descending, so the result repeats. Implemented as one aggregation with a
+    The version is that of :func:`row_version`. NULL keys group together and NULL versions sort
+    last. Remaining ties are broken on the other columns, descending (maps by their JSON text), so
+    the result repeats. Implemented as one aggregation with a
     ``max`` over a struct, which combines partially before the shuffle: a key holding a
     third of all rows is reduced on the map side instead of sorted in one task.
     """
     keys = list(keys)
-    order_cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
+    order_cols = [F.col(c) if isinstance(c, str) else c for c in row_version(df, order_by)]
     rest = [c for c in df.columns if c not in keys]
+    maps = {c for c in rest if has_map(df.schema[c].dataType)}
     packed = F.struct(
         *[c.alias(f"__v{i}") for i, c in enumerate(order_cols)],
-        *[F.col(c) for c in rest],
+        *[F.to_json(F.struct(c)).alias(c) if c in maps else F.col(c) for c in rest],
     )
-    best = df.groupBy(*keys).agg(F.max(packed).alias("__best"))
+    winner = F.max_by(F.struct(*rest), packed) if maps else F.max(packed)
+    best = df.groupBy(*keys).agg(winner.alias("__best"))
     return best.select(*keys, *[F.col(f"__best.{c}").alias(c) for c in rest]).select(*df.columns)

@@ -43,6 +43,12 @@ def is_per_batch(template: str) -> bool:
     return _FILE_ID.search(template) is not None
 
 
+def folder_of_batches(template: str) -> str:
+    """The folder that holds the batch folders of a template. Readers may take all that lies in it,
+    so unfinished and replaced folders are kept beside it."""
+    return template.split("{{")[0].rsplit("/", 1)[0]
+
+
 def _writer(df: DataFrame, fmt: str, mode: str, partition_by: Sequence[str], options: Mapping[str, str] | None):
     w = df.write.format(fmt).mode(mode)
     if partition_by:
@@ -60,8 +66,12 @@ def write_files(
     single_file: bool = False,
     keep_file_id: bool = False,
     options: Mapping[str, str] | None = None,
+    batch: str = BATCH,
 ) -> None:
-    """Write a dataset to files with the semantics of writing its batches in id order."""
+    """Write a dataset to files with the semantics of writing its batches in id order.
+
+    ``batch`` names the column with the batch ids, which is left out unless ``keep_file_id``.
+    """
     spark = df.sparkSession
     mode = mode.lower()
     if mode not in MODES:
@@ -69,8 +79,8 @@ def write_files(
     parts = [partition_by] if isinstance(partition_by, str) else list(partition_by or [])
     ids = sorted(batch_ids)
     if is_per_batch(path):
-        return write_per_batch(df, path, fmt, mode, ids, parts, options)
-    out_cols = [c for c in df.columns if keep_file_id or c != BATCH]
+        return write_per_batch(df, path, fmt, mode, ids, parts, options, batch)
+    out_cols = [c for c in df.columns if keep_file_id or c != batch]
     if not ids:
         return None
     if mode in ("error", "errorifexists"):
@@ -81,17 +91,17 @@ def write_files(
     if mode == "ignore":
         if paths.exists(spark, path):
             return None
-        df = df.where(F.col(BATCH) == ids[0])
+        df = df.where(F.col(batch) == ids[0])
     if mode == "overwrite" and not parts:
-        df = df.where(F.col(BATCH) == ids[-1])
+        df = df.where(F.col(batch) == ids[-1])
     if mode == "overwrite" and parts:
         # One row per partition value; adaptive execution broadcasts it when it is small.
-        last = df.groupBy(*parts).agg(F.max(BATCH).alias("__last"))
+        last = df.groupBy(*parts).agg(F.max(batch).alias("__last"))
         cond = [df[c].eqNullSafe(last[c]) for c in parts]
-        df = df.join(last, cond).where(df[BATCH] == last["__last"]).select(df["*"])
+        df = df.join(last, cond).where(df[batch] == last["__last"]).select(df["*"])
         options = {**(options or {}), "partitionOverwriteMode": "dynamic"}
     if single_file and mode == "append" and len(ids) > 1:
-        return _append_one_file_per_batch(df, path, fmt, parts, out_cols, options)
+        return _append_one_file_per_batch(df, path, fmt, parts, out_cols, options, batch)
     if single_file:
         df = df.repartition(*parts) if parts else df.repartition(1)
     write_mode = "errorifexists" if mode in ("error", "errorifexists") else mode
@@ -100,7 +110,7 @@ def write_files(
 
 
 def _append_one_file_per_batch(df: DataFrame, path: str, fmt: str, parts: list[str], out_cols: list[str],
-                               options: Mapping[str, str] | None) -> None:
+                               options: Mapping[str, str] | None, batch_column: str) -> None:
     """Append so each batch puts exactly one data file in each partition folder it touches.
 
     One job: rows are hash-partitioned on (partition values, batch id), so every such
@@ -110,7 +120,7 @@ def _append_one_file_per_batch(df: DataFrame, path: str, fmt: str, parts: list[s
     spark = df.sparkSession
     parent, name = path.rstrip("/").rsplit("/", 1)
     staging = f"{parent}/_staging/{name}-{paths.stamp()}"
-    data = df.select(*out_cols, F.col(BATCH).alias("civicflow_batch"))
+    data = df.select(*out_cols, F.col(batch_column).alias("civicflow_batch"))
     data.repartition(*parts, "civicflow_batch").write.format(fmt).options(**(options or {})).partitionBy(
         *parts, "civicflow_batch"
     ).save(staging)
@@ -134,33 +144,38 @@ def write_per_batch(
     batch_ids: Sequence[str],
     partition_by: Sequence[str] = (),
     options: Mapping[str, str] | None = None,
+    batch: str = BATCH,
 ) -> None:
     """Send each batch to the folder named by putting its id into ``template``.
 
     One job writes all batches partitioned by batch id into a staging folder; each batch
-    folder is then moved to its rendered path, which is a metadata operation on HDFS.
+    folder is then moved to its rendered path, which is a metadata operation on HDFS. A folder
+    that is overwritten moves to ``_replaced`` beside the one that holds all batches.
     """
     spark = df.sparkSession
     targets = {bid: render_batch_path(template, bid) for bid in batch_ids}
     existing = {b: p for b, p in targets.items() if paths.exists(spark, p)}
     if mode in ("error", "errorifexists") and existing:
         raise OutputExists(", ".join(existing.values()))
-    if mode == "overwrite" and existing:
-        # Replacing a folder is the job of Spark's writer: overwrite batch by batch.
-        for bid in batch_ids:
-            _writer(df.where(F.col(BATCH) == bid).drop(BATCH), fmt, "overwrite", partition_by, options).save(targets[bid])
-        return None
     todo = [b for b in batch_ids if not (mode == "ignore" and b in existing)]
-    staging = f"{template.split('{{')[0].rstrip('/')}/_staging-{paths.stamp()}"
-    sel = df.where(F.col(BATCH).isin(todo))
-    _writer(sel, fmt, "errorifexists", [BATCH, *partition_by], options).save(staging)
+    parent, name = folder_of_batches(template).rsplit("/", 1)
+    staging = f"{parent}/_staging/{name}-{paths.stamp()}"
+    sel = df.where(F.col(batch).isin(todo))
+    _writer(sel, fmt, "errorifexists", [batch, *partition_by], options).save(staging)
     written = {}
     for d in paths.list_dirs(spark, staging):
         name = d.rstrip("/").rsplit("/", 1)[-1]
-        if name.startswith(f"{BATCH}="):
-            written[urllib.parse.unquote(name[len(BATCH) + 1:])] = d
+        if name.startswith(f"{batch}="):
+            written[urllib.parse.unquote(name[len(batch) + 1:])] = d
     for bid in todo:
         src = written.get(bid)
+        if mode == "overwrite" and bid in existing:
+            if src is None:  # a batch without rows leaves an empty folder
+                src = f"{staging}/{len(written)}-empty"
+                paths.make_dir(spark, src)
+            paths.rename(spark, targets[bid], f"{parent}/_replaced/{name}-{paths.stamp()}")
+            paths.rename(spark, src, targets[bid])
+            continue
         if src is None:
             continue
         if mode == "append" and bid in existing:
@@ -201,8 +216,10 @@ def drop_superseded_loads(spark, path: str, fmt: str, schema, batch: str = BATCH
     load; only the load partitions that hold superseded rows are rewritten (staged).
 
     One pass finds the distinct (batch, load) pairs, a list bounded by batches times loads;
-    the rewrite then reads only the affected load partitions.
+    the rewrite then reads only the affected load partitions. An earlier rewrite that was stopped
+    is completed first.
     """
+    paths.finish_swap(spark, path)
     hist = spark.read.format(fmt).schema(schema).load(path)
     found = [(r[0], r[1]) for r in hist.select(batch, load_col).distinct().collect()]
     pairs = [(b, load) for b, load in found if b is not None]

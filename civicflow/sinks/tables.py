@@ -13,20 +13,24 @@ deduplicated source and merged with a single full outer join, then written once.
 
 from __future__ import annotations
 
+import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from civicflow.operators.joins import join_never_null
-from civicflow.operators.transforms import latest_per_key
+from civicflow.operators.transforms import latest_per_key, row_version
 from civicflow.sinks import paths
 
 log = logging.getLogger(__name__)
 
 # Compaction runs after a merge into an existing table stored in more than this many files.
 COMPACTION_FILE_THRESHOLD = 500
+# Folder of a table that holds its columns once some were added to it; the latest entry counts.
+DECLARED_COLUMNS = "_columns"
 # Target size of a data file written by compaction.
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 # Order-preserving buckets per key column used to build the Z-order value (8 bits each).
@@ -48,7 +52,10 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    """The table's rows; in files older than a column that was added later, it is NULL."""
+    declared = list(paths.read_texts(spark, f"{path}/{DECLARED_COLUMNS}").values())
+    reader = spark.read.schema(StructType.fromJson(json.loads(declared[-1]))) if declared else spark.read
+    return reader.parquet(path)
 
 
 def open_table(spark: SparkSession, path: str) -> DataFrame | None:
@@ -56,10 +63,14 @@ def open_table(spark: SparkSession, path: str) -> DataFrame | None:
     return read_table(spark, path) if table_exists(spark, path) else None
 
 
+def _types(df: DataFrame) -> dict[str, str]:
+    # Type names leave out which parts may be NULL: stored columns always may.
+    return {f.name: f.dataType.simpleString() for f in df.schema.fields}
+
+
 def check_schema(df: DataFrame, table: DataFrame) -> DataFrame:
     """Return ``df`` in the table's column order, or raise when names or types differ."""
-    want = {f.name: f.dataType for f in table.schema.fields}
-    have = {f.name: f.dataType for f in df.schema.fields}
+    want, have = _types(table), _types(df)
     if set(want) != set(have):
         raise SchemaMismatch(
             f"columns differ: missing {sorted(set(want) - set(have))}, extra {sorted(set(have) - set(want))}"
@@ -83,14 +94,40 @@ def write_staged(df: DataFrame, path: str, repartition: Column | None = None, fi
     paths.swap_in(spark, staged, path)
 
 
-def append(df: DataFrame, path: str) -> None:
-    """Append rows, creating the table when absent. A differing schema is rejected first."""
+def extend_columns(df: DataFrame, table: DataFrame, path: str) -> DataFrame:
+    """Add the columns that only ``df`` has to the table at ``path``; returns ``df`` with all columns.
+
+    Columns match by name. One with another type than stored, or a name that differs from a stored
+    one only in case, is rejected before anything changes. Only the list of columns is written: no
+    stored file is touched.
+    """
+    want, have = _types(table), _types(df)
+    bad = [n for n in have if n in want and want[n] != have[n]]
+    if bad:
+        raise SchemaMismatch(f"types differ for {bad}: stored {[want[n] for n in bad]}, given {[have[n] for n in bad]}")
+    new = [f for f in df.schema.fields if f.name not in want]
+    known = {n.lower() for n in want}
+    if any(f.name.lower() in known for f in new):
+        raise SchemaMismatch(f"names differ only in case from stored columns: {[f.name for f in new if f.name.lower() in known]}")
+    columns = StructType([*table.schema.fields, *[StructField(f.name, f.dataType) for f in new]])
+    if new:
+        paths.write_text(df.sparkSession, f"{path}/{DECLARED_COLUMNS}/{paths.stamp()}.json", columns.json())
+    return df.select(*[F.col(f.name) if f.name in have else F.lit(None).cast(f.dataType).alias(f.name) for f in columns.fields])
+
+
+def append(df: DataFrame, path: str, extend: bool = False) -> None:
+    """Append rows, creating the table when absent. A differing schema is rejected first.
+
+    With ``extend``, columns may be missing on either side (see :func:`extend_columns`); they are
+    NULL in the rows that lack them. If the append then fails, added columns stay, without values.
+    """
     spark = df.sparkSession
     current = open_table(spark, path)
     if current is None:
         df.write.mode("errorifexists").parquet(path)
         return
-    check_schema(df, current).write.mode("append").parquet(path)
+    df = extend_columns(df, current, path) if extend else check_schema(df, current)
+    df.write.mode("append").parquet(path)
 
 
 def overwrite(df: DataFrame, path: str) -> None:
@@ -102,6 +139,22 @@ def overwrite(df: DataFrame, path: str) -> None:
     write_staged(df, path)
 
 
+def overwrite_together(frames: Mapping[str, DataFrame]) -> None:
+    """Replace several tables of one parent folder as one: after a failure or a stop, all or none are new."""
+    parent = {path.rstrip("/").rsplit("/", 1)[0] for path in frames}
+    if len(parent) != 1:
+        raise ValueError(f"tables replaced together need one parent folder, not {sorted(parent)}")
+    (parent,), spark = parent, next(iter(frames.values())).sparkSession
+    staged = f"{parent}/_staging/together-{paths.stamp()}"
+    try:
+        for path, df in frames.items():
+            df.write.mode("errorifexists").parquet(f"{staged}/{path.rstrip('/').rsplit('/', 1)[-1]}")
+    except Exception:
+        paths.remove_own(spark, staged)
+        raise
+    paths.swap_in_together(spark, staged, parent)
+
+
 def merge_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Upsert result of a deduplicated ``source`` into ``target`` (pure DataFrame function).
 
@@ -144,8 +197,8 @@ def upsert(
 ) -> None:
     """Merge ``source`` into the table at ``path`` on ``keys`` and write it once, staged.
 
-    The source is deduplicated first: one row per key, the greatest by ``order_by`` (then by
-    the other columns, so results repeat). With ``batch`` naming a batch-id column, ordering
+    The source is deduplicated first: one row per key, the greatest by ``order_by``, or by its
+    column ``_metadata`` if none is named (then by the other columns, so results repeat). With ``batch`` naming a batch-id column, ordering
     by it first makes one merge equal to merging the batches one after another in id order.
     A missing table is created from the deduplicated source. After a merge into an existing
     table, the table is compacted when it has more than 500 files.
@@ -153,7 +206,7 @@ def upsert(
     keys = [keys] if isinstance(keys, str) else list(keys)
     if not keys:
         raise ValueError("an upsert needs a key")
-    order = ([batch] if batch else []) + list(order_by)
+    order = ([batch] if batch else []) + row_version(source, order_by)
     merge_deduplicated(dedupe_batches(source, keys, order, batch), path, keys, compact)
 
 

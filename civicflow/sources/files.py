@@ -3,7 +3,7 @@
 Period drops are found by rendering a path template once per period; a template may hold
 glob characters, so ``poblacion{{ year }}*.csv`` also finds corrected and re-delivered files
 of a period. Every matched file is one batch whose id is its file name without the last
-extension. Files are read with their own headers: files that share a header are read in one
+extension; files of the same name are told apart by their folders. Files are read with their own headers: files that share a header are read in one
 scan with that schema, and the per-header scans are combined by column name, so reordered
 columns line up and a column missing from a file reads as NULL. Rows are tagged with their
 batch id from the scan's hidden ``_metadata`` column.
@@ -12,16 +12,21 @@ batch id from the scan's hidden ``_metadata`` column.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from civicflow.operators.checks import missing_required
 
 _YEAR = re.compile(r"\{\{\s*year\s*\}\}")
 BATCH = "file_id"
+#: Files whose header lines are read at once.
+HEADER_READERS = 16
 
 
 class MissingInput(FileNotFoundError):
@@ -38,14 +43,25 @@ class ConflictingTypes(TypeError):
 
 @dataclass
 class Dataset:
-    """All batches of an input as one DataFrame with a ``file_id`` column, plus the ids.
+    """All batches of an input as one DataFrame, plus the ids.
 
-    ``batch_ids`` lists every batch in string order, including batches without rows.
+    ``batch_ids`` lists every batch in string order, including batches without rows. ``batch`` names
+    the column with each row's batch id: ``file_id``, or another name where the data have that column
+    themselves. ``schemas`` holds the columns of each batch in the order in which it was delivered.
     """
 
     df: DataFrame
     batch_ids: list[str] = field(default_factory=list)
     files: dict[str, str] = field(default_factory=dict)
+    batch: str = BATCH
+    schemas: dict[str, StructType] = field(default_factory=dict)
+
+    def step(self, df: DataFrame) -> Dataset:
+        """The same batches after a step that may have added or replaced columns."""
+        types = {f.name: f for f in df.schema.fields if f.name != self.batch}
+        own = {b: [types[n] for n in s.names if n in types] for b, s in self.schemas.items()}
+        new = [f for f in types.values() if f.name not in self.df.columns]
+        return Dataset(df, self.batch_ids, self.files, self.batch, {b: StructType(fields + new) for b, fields in own.items()})
 
     @property
     def last_id(self) -> str | None:
@@ -148,6 +164,28 @@ def file_id(path: str) -> str:
     return name.rsplit(".", 1)[0] if "." in name else name
 
 
+def batch_ids(paths: Sequence[str]) -> dict[str, str]:
+    """An id for each path: its file name without extension where that is unique among them.
+
+    Others get as many of their folders added as tell them apart, then the extension. The ids depend
+    on the set of paths alone, not on their order.
+    """
+    names = {}
+    for path in paths:
+        *folders, name = path.rstrip("/").split("/")
+        stem = file_id(path)
+        names[path] = ["_".join([stem, *folders[len(folders) - n :]]) for n in range(len(folders) + 1)] + [f"{name}_{'_'.join(folders)}", path]
+    used = dict.fromkeys(names, 0)
+    while True:
+        ids = {path: names[path][place] for path, place in used.items()}
+        times = Counter(ids.values())
+        clashing = [path for path, i in ids.items() if times[i] > 1]
+        if not clashing:
+            return ids
+        for path in clashing:
+            used[path] += 1
+
+
 def read_periods(
     spark: SparkSession,
     template: str,
@@ -156,37 +194,39 @@ def read_periods(
     options: Mapping[str, str] | None = None,
     required: Sequence[str] | None = None,
     provenance: bool = False,
+    schema: StructType | str | None = None,
 ) -> Dataset:
     """Read one batch per delivered file found for the periods; see the module docstring.
 
     ``required`` column names are checked in every file's header before anything is read
     in full; a file lacking one stops the load. With ``provenance``, rows also carry the
-    source file's name, size and modification time, taken at the scan.
+    source file's name, size and modification time, taken at the scan. ``schema`` is needed for
+    formats that would guess one from the data.
     """
-    files: dict[str, str] = {}
+    found: list[str] = []
     for period, pattern in render_periods(template, periods):
         matched = expand(spark, pattern)
         if not matched:
             raise MissingInput(f"no file for period {period!r}: {pattern}")
-        for path in matched:
-            fid = file_id(path)
-            if fid in files.values() and files.get(path) != fid:
-                fid = f"{fid}_{period}"
-            files[path] = fid
+        found += matched
+    files = batch_ids(found)
     opts = dict(options or {})
-    schemas = {}
+    schemas, delivered = {}, {}
     if _has_header_line(fmt, opts):
         # Group files by their header line (read directly, a few bytes per file), then let
         # Spark resolve one schema per distinct header.
         by_header: dict[tuple, list[str]] = {}
-        for path in files:
-            by_header.setdefault(tuple(header_names(spark, path, opts)), []).append(path)
+        with ThreadPoolExecutor(HEADER_READERS) as readers:
+            for path, names in zip(files, readers.map(lambda path: header_names(spark, path, opts), files)):
+                by_header.setdefault(tuple(names), []).append(path)
         probes = [(names, group) for names, group in by_header.items()]
     else:
         probes = [((), [path]) for path in files]
     frames = {}
     for _, group in probes:
-        head = spark.read.format(fmt).options(**opts).load(group)
+        reader = spark.read.format(fmt).options(**opts)
+        head = (reader.schema(schema) if schema is not None else reader).load(group)
+        delivered |= {files[path]: head.schema for path in group}
         if required:
             lacking = missing_required(head, required)
             if lacking:
@@ -200,12 +240,19 @@ def read_periods(
             if f.name in types and types[f.name] != f.dataType:
                 raise ConflictingTypes(f"column {f.name!r} is {types[f.name]} in one file and {f.dataType} in another")
             types[f.name] = f.dataType
-    # Rows are tagged with the batch of the input they were read from: files by a map
-    # lookup of the scanned path, folders (Spark reports the files inside) by path prefix.
+    batch = BATCH
+    while batch.lower() in {name.lower() for name in types}:
+        batch = f"_{batch}"
+    # Rows are tagged with the batch of the input they were read from: files by their name,
+    # or a map lookup of the scanned path where names repeat; folders (Spark reports the files
+    # inside) by path prefix.
     scanned = _scan_path()
     folders = _folders(spark, list(files))
-    plain = {_same_form(p): fid for p, fid in files.items() if p not in folders}
+    by_name = not folders and all(fid == file_id(path) for path, fid in files.items())
+    plain = {_same_form(p): fid for p, fid in files.items() if p not in folders and not by_name}
     batch_of = F.element_at(F.create_map(*[F.lit(x) for kv in plain.items() for x in kv]), scanned) if plain else None
+    if by_name:
+        batch_of = F.regexp_replace(decoded(F.col("_metadata.file_name")), r"\.[^.]*$", "")
     if folders:
         by_prefix = None
         for path in sorted(folders, key=len, reverse=True):
@@ -215,7 +262,7 @@ def read_periods(
     parts = []
     for key, dfs in frames.items():
         for df in dfs:
-            extra = [batch_of.alias(BATCH)]
+            extra = [batch_of.alias(batch)]
             if provenance:
                 extra += [
                     decoded(F.col("_metadata.file_name")).alias("file_name"),
@@ -226,7 +273,7 @@ def read_periods(
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=True)
-    return Dataset(out, sorted(files.values()), files)
+    return Dataset(out, sorted(files.values()), files, batch, delivered)
 
 
 def with_provenance(df: DataFrame) -> DataFrame:
