@@ -4,6 +4,7 @@ from civicflow.functions.parsing import (
     SEX_LABELS,
     code_prefix,
     file_id_of,
+    fold_accents,
     is_nine_digit_code,
     name_after_code,
     nfc,
@@ -16,6 +17,7 @@ __all__ = [
     "SEX_LABELS",
     "code_prefix",
     "file_id_of",
+    "fold_accents",
     "is_nine_digit_code",
     "name_after_code",
     "nfc",

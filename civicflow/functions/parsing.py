@@ -1,9 +1,9 @@
 """Parsing of delivered text columns into typed values.
 
 All functions return Spark ``Column`` expressions built from built-in functions, so they run
-inside whole-stage code generation. The one exception is :func:`nfc`, Unicode normalisation,
-which Spark SQL does not offer; it is an Arrow-batched pandas UDF that returns ASCII text
-untouched without calling into :mod:`unicodedata`.
+inside whole-stage code generation. The exceptions are :func:`nfc` and
+:func:`fold_accents`, Unicode normalisation, which Spark SQL does not offer; they are Arrow-batched
+pandas UDFs that return ASCII text untouched without calling into :mod:`unicodedata`.
 """
 
 from __future__ import annotations
@@ -94,6 +94,18 @@ def file_id_of(file_name: str | Column) -> Column:
     return F.regexp_replace(f, r"\.[^./]*$", "")
 
 
+def fold_accents(text: str | Column) -> Column:
+    """The text without its accents: combining marks go after canonical decomposition (``ñ`` gives ``n``)."""
+
+    def fold(values: pd.Series) -> pd.Series:
+        def one(v: str) -> str:
+            return v if v.isascii() else "".join(c for c in unicodedata.normalize("NFD", v) if unicodedata.category(c)[0] != "M")
+
+        return values.map(one, na_action="ignore")
+
+    return pandas_udf(fold, "string")(_col(text))
+
+
 def _make_nfc_udf():
     # Built inside a function so the UDF is standard to Python workers by value and does
     # not require this package to be installed on every executor.

@@ -8,10 +8,10 @@ as well, which keeps the lineage short however long the chains are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicflow.functions.parsing import SEX_LABELS, is_nine_digit_code
+from civicflow.functions.parsing import SEX_LABELS, fold_accents, is_nine_digit_code
 from civicflow.operators.census import population, standardized
 from civicflow.session import ensure_checkpoint_dir
 
@@ -25,13 +25,17 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def resolve_successor_chains(register: DataFrame, max_steps: int | None = None) -> DataFrame:
+def resolve_successor_chains(register: DataFrame, max_steps: int | None = None, as_of: Column | None = None) -> DataFrame:
     """Final successor of every dissolved municipality.
 
     Starting from its ``sucesor``, links are followed until a code that still exists
     (resolved), a dissolved code without successor or a code missing from the register
     (unresolved, final is that code), or a code already visited on the chain (unresolved,
     final NULL). ``hops`` counts the links followed; it is 0 when there is no successor.
+
+    With ``as_of``, a period for each dissolved municipality (an expression over the register's
+    columns), its chain ends at the first code that still existed then. Municipalities without such
+    a period are left out.
     """
     reg = register.select("cod_ine", "baja", "sucesor")
     parts = max(1, reg.rdd.getNumPartitions())
@@ -43,8 +47,11 @@ def resolve_successor_chains(register: DataFrame, max_steps: int | None = None)
             F.lit(True).alias("in_register"),
         ).repartition(parts, "cur")
     )
-    start = reg.where(F.col("baja").isNotNull()).select(
+    # Without a period nothing but a missing end counts as existing.
+    moment = F.lit(2**31 - 1) if as_of is None else as_of
+    start = reg.where(F.col("baja").isNotNull()).withColumn("moment", moment.cast("int")).where("moment IS NOT NULL").select(
         "cod_ine",
+        "moment",
         F.col("sucesor").alias("cur"),
         F.lit(1).alias("hops"),
         F.array("cod_ine").alias("visited"),
@@ -66,7 +73,7 @@ def resolve_successor_chains(register: DataFrame, max_steps: int | None = None)
         state = (
             F.when(F.array_contains("visited", F.col("cur")), "cycle")
             .when(F.col("in_register").isNull(), "unknown")
-            .when(F.col("cur_baja").isNull(), "resolved")
+            .when(F.col("cur_baja").isNull() | (F.col("cur_baja") >= F.col("moment")), "resolved")
             .when(F.col("cur_next").isNull(), "dead_end")
             .otherwise("continue")
         )
@@ -81,6 +88,7 @@ def resolve_successor_chains(register: DataFrame, max_steps: int | None = None)
         )
         active = j.where(F.col("state") == "continue").select(
             "cod_ine",
+            "moment",
             F.col("cur_next").alias("cur"),
             (F.col("hops") + 1).alias("hops"),
             F.concat("visited", F.array("cur")).alias("visited"),
@@ -218,3 +226,60 @@ def municipality_merger_impact(effective: DataFrame, chains: DataFrame, register
         "successor_before", "successor_after",
         (F.col("successor_after") - F.col("successor_before")).alias("successor_change"),
     )
+
+
+def migration_balance_proxy(effective: DataFrame, register: DataFrame, periods: list[int]) -> DataFrame:
+    """Change in population per period and municipality, less what it absorbed from merged ones.
+
+    A merged municipality counts for the one that still existed, along its successors, in the first
+    period after its end. Births and deaths stay in the balance.
+    """
+    known = F.array(*[F.lit(p) for p in sorted(periods)])
+    following = F.try_element_at(F.filter(known, lambda p: p > F.col("baja")), F.lit(1))
+    previous = F.array_max(F.filter(known, lambda p: p < F.col("period")))
+    pop = population(effective).select("cod_ine", "period", "population")
+    before = pop.select("cod_ine", F.col("period").alias("previous_period"), F.col("population").alias("earlier"))
+
+    chains = resolve_successor_chains(register, as_of=following).where("resolved").select("cod_ine", "final_cod_ine")
+    ended = register.select("cod_ine", following.alias("period")).withColumn("previous_period", previous)
+    absorbed = chains.join(ended, "cod_ine").join(before, ["cod_ine", "previous_period"])
+    absorbed = absorbed.groupBy(F.col("final_cod_ine").alias("cod_ine"), "period").agg(F.sum("earlier").alias("absorbed"))
+
+    alive = pop.join(register.select("cod_ine", "baja"), "cod_ine").where("baja IS NULL OR baja >= period").withColumn("previous_period", previous)
+    found = alive.join(before, ["cod_ine", "previous_period"]).join(absorbed, ["cod_ine", "period"], "left").fillna(0, ["absorbed"])
+    change = F.col("population") - F.col("earlier")
+    return found.select("period", "cod_ine", "previous_period", change.alias("change"), "absorbed", (change - F.col("absorbed")).alias("balance"))
+
+
+def _name_forms(name: str) -> Column:
+    """The forms of a name such as ``A / B``: lower case, without accents and repeated spaces."""
+    plain = F.trim(F.regexp_replace(fold_accents(F.lower(name)), " +", " "))
+    return F.filter(F.transform(F.split(plain, " / "), lambda form: F.trim(form)), lambda form: form != "")
+
+
+def link_names_to_register(names: DataFrame, register: DataFrame) -> DataFrame:
+    """The official code of each (prov_code, nombre), if exactly one registered municipality has that name.
+
+    Names with several forms match by any of them. ``candidates`` counts the matches, dissolved
+    municipalities included.
+    """
+    wanted = names.select("prov_code", "nombre").where("prov_code IS NOT NULL AND nombre IS NOT NULL").distinct()
+    asked = wanted.select("prov_code", "nombre", F.explode(_name_forms("nombre")).alias("form"))
+    listed = register.select("prov_code", "mun_id", "cod_ine", F.explode(_name_forms("nombre")).alias("form"))
+    matches = asked.join(listed, ["prov_code", "form"]).select("prov_code", "nombre", "mun_id", "cod_ine").distinct()
+    matches = matches.groupBy("prov_code", "nombre").agg(F.count("*").alias("candidates"), F.min("cod_ine").alias("cod_ine"))
+    return wanted.join(matches, ["prov_code", "nombre"], "left").select(
+        "prov_code", "nombre", F.coalesce("candidates", F.lit(0)).alias("candidates"), F.when(F.col("candidates") == 1, F.col("cod_ine")).alias("cod_ine")
+    )
+
+
+def complete_yearly_series(effective: DataFrame) -> DataFrame:
+    """A population for every year between a municipality's first and last count, on straight lines between counts."""
+    pop = population(effective).select("cod_ine", "period", F.col("population").cast("double").alias("population"))
+    ordered = Window.partitionBy("cod_ine").orderBy("period")
+    steps = pop.withColumns({"until": F.lead("period").over(ordered), "reached": F.lead("population").over(ordered)})
+    years = F.sequence("period", F.coalesce(F.col("until") - 1, "period"))
+    rows = steps.select("*", F.explode(years).alias("year"))
+    gone = F.col("year") - F.col("period")
+    between = F.col("population") + (F.col("reached") - F.col("population")) * gone / (F.col("until") - F.col("period"))
+    return rows.select("year", "cod_ine", F.when(gone == 0, F.col("population")).otherwise(between).alias("population"), (gone > 0).alias("estimated"))

@@ -154,6 +154,22 @@ def missing_municipalities_report(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
+def migration_balance_proxy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change in population that mergers don't explain, per municipality and period."""
+    periods = statistics.period_list(load(spark, data_dir, "padron_files"))
+    return register.migration_balance_proxy(_effective(spark, data_dir), load(spark, data_dir, "municipios"), periods)
+
+
+def link_names_to_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Official codes for the delivered names, as for data that carry names alone."""
+    return register.link_names_to_register(standardize_rows(spark, data_dir), load(spark, data_dir, "municipios"))
+
+
+def complete_yearly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A population for every municipality and year, estimated where no delivery has one."""
+    return register.complete_yearly_series(_effective(spark, data_dir))
+
+
 def municipality_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name versions of each municipality with first and last period."""
     return register.municipality_name_history(load(spark, data_dir, "padron_rows"), load(spark, data_dir, "padron_files"))
@@ -518,3 +534,36 @@ FULL OUTER JOIN (SELECT * FROM a WHERE period IN (SELECT period FROM rev)) a
   ON a.period = b.period AND a.prov_code = b.prov_code
 JOIN rev ON rev.period = coalesce(b.period, a.period)
 """
+
+MIGRATION_BALANCE_SQL = "WITH RECURSIVE " + _BASE[len("WITH "):] + """,
+gone AS (SELECT m.cod_ine, m.sucesor, (SELECT min(period) FROM per WHERE period > m.baja) AS period FROM municipios m WHERE baja IS NOT NULL),
+walk AS (
+  SELECT cod_ine, period, sucesor AS cur, [cod_ine] AS seen FROM gone WHERE period IS NOT NULL AND sucesor IS NOT NULL
+  UNION ALL
+  SELECT w.cod_ine, w.period, m.sucesor, list_append(w.seen, w.cur) FROM walk w JOIN municipios m ON m.cod_ine = w.cur
+  WHERE m.baja < w.period AND m.sucesor IS NOT NULL AND NOT list_contains(w.seen, w.cur)),
+ends AS (SELECT w.cod_ine, w.period, w.cur FROM walk w JOIN municipios m ON m.cod_ine = w.cur AND (m.baja IS NULL OR m.baja >= w.period)
+         WHERE NOT list_contains(w.seen, w.cur)),
+absorbed AS (SELECT e.cur AS cod_ine, e.period, sum(p.population) AS absorbed FROM ends e JOIN seq USING (period)
+             JOIN pop p ON p.cod_ine = e.cod_ine AND p.period = seq.previous_period GROUP BY ALL)
+SELECT p.period, p.cod_ine, seq.previous_period, p.population - q.population AS change, coalesce(a.absorbed, 0) AS absorbed,
+       p.population - q.population - coalesce(a.absorbed, 0) AS balance
+FROM pop p JOIN seq USING (period) JOIN pop q ON q.cod_ine = p.cod_ine AND q.period = seq.previous_period
+JOIN municipios m ON m.cod_ine = p.cod_ine AND (m.baja IS NULL OR m.baja >= p.period)
+LEFT JOIN absorbed a ON a.cod_ine = p.cod_ine AND a.period = p.period
+"""
+
+_FORMS = "unnest(list_transform(string_split(regexp_replace(strip_accents(lower(nfc_normalize(nombre))), ' +', ' ', 'g'), ' / '), lambda f: trim(f)))"
+LINK_NAMES_SQL = f"""
+WITH names AS (SELECT DISTINCT prov_code, nombre FROM ({STANDARDIZE_ROWS_SQL}) WHERE prov_code IS NOT NULL AND nombre IS NOT NULL),
+a AS (SELECT prov_code, nombre, {_FORMS} AS form FROM names), r AS (SELECT prov_code, mun_id, cod_ine, {_FORMS} AS form FROM municipios),
+m AS (SELECT prov_code, a.nombre, count(DISTINCT mun_id) AS n, min(cod_ine) AS cod_ine FROM a JOIN r USING (prov_code, form) WHERE form <> '' GROUP BY ALL)
+SELECT prov_code, nombre, coalesce(n, 0) AS candidates, CASE WHEN n = 1 THEN cod_ine END AS cod_ine FROM names LEFT JOIN m USING (prov_code, nombre)
+"""
+
+YEARLY_SERIES_SQL = _BASE + """,
+s AS (SELECT cod_ine, period, population, lead(period) OVER w AS until, lead(population) OVER w AS reached
+      FROM pop WINDOW w AS (PARTITION BY cod_ine ORDER BY period)),
+y AS (SELECT *, CAST(unnest(range(period, coalesce(until, period + 1))) AS INTEGER) AS year FROM s)
+SELECT year, cod_ine, population + coalesce(CAST(reached - population AS DOUBLE) * (year - period) / (until - period), 0) AS population, year > period AS estimated FROM y
+"""

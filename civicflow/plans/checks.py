@@ -112,12 +112,13 @@ def check_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def census_check_suite(spark: SparkSession, data_dir: str, sample: int = 5) -> DataFrame:
     """The standard checks between 2024 and 2025 with pass flags, logging failing samples.
 
-    ``columns`` counts required columns missing from the new delivery (passes at 0),
+    ``columns`` counts required columns missing from the header of the new delivery (passes at 0),
     ``changes`` counts changed keys (passes above 0, as a delivery is expected to change)
     and ``quality`` counts totals that differ from men plus women (passes at 0).
     """
-    new = _file(spark, data_dir, NEW_FILE)
-    missing = checks.missing_required(new)
+    listed = load(spark, data_dir, "padron_files").where(F.col("file_name") == NEW_FILE).select("header").first()
+    header = listed.header.split(";") if listed else []
+    missing = [c for c in checks.REQUIRED_COLUMNS if c not in header]
     results = [("columns", len(missing), not missing)]
     if missing:
         log.warning("columns missing from %s: %s", NEW_FILE, missing)

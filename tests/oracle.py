@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["provincias", "padron_files", "municipios", "padron_rows", "padron_tabla"]
+TABLES = ["provincias", "padron_files", "municipios", "padron_rows", "padron_tabla", "padron_edades"]
 
 
 def _norm(v):

@@ -8,9 +8,11 @@ from __future__ import annotations
 
 import pytest
 
+from civicflow.plans import ages as A
 from civicflow.plans import census as C
 from civicflow.plans import checks as K
 from civicflow.plans import delivery as D
+from civicflow.plans import maintenance as M
 from tests.oracle import assert_same
 
 CASES = [
@@ -42,6 +44,15 @@ CASES = [
     (C.revision_changes, C.REVISION_CHANGES_SQL),
     (C.municipality_merger_impact, C.MERGER_IMPACT_SQL),
     (C.revision_effect_on_totals, C.REVISION_EFFECT_SQL),
+    (C.migration_balance_proxy, C.MIGRATION_BALANCE_SQL),
+    (C.link_names_to_register, C.LINK_NAMES_SQL),
+    (C.complete_yearly_series, C.YEARLY_SERIES_SQL),
+    (A.age_group_counts, A.AGE_GROUP_COUNTS_SQL),
+    (A.age_structure_indicators, A.AGE_STRUCTURE_SQL),
+    (A.reconcile_age_counts, A.RECONCILE_AGES_SQL),
+    (A.project_population_by_age, A.PROJECT_BY_AGE_SQL),
+    (A.estimate_ages_between_deliveries, A.ESTIMATE_BETWEEN_SQL),
+    (A.net_migration_by_age, A.NET_MIGRATION_SQL),
     (K.add_fields_in_order, K.ADD_FIELDS_SQL),
     (K.filter_rows_predicate, K.FILTER_ROWS_SQL),
     (K.coerce_total_to_number, K.COERCE_TOTAL_SQL),
@@ -79,6 +90,9 @@ DELIVERY_CASES = [
     (D.quarantine_bad_rows, D.QUARANTINE_SQL),
     (D.table_as_of, D.TABLE_AS_OF_SQL),
     (D.incremental_drop_load, D.INCREMENTAL_LOAD_SQL),
+    (D.table_change_feed, M.TABLE_CHANGE_FEED_SQL),
+    (M.publish_checked_counts, M.PUBLISH_CHECKED_SQL),
+    (M.withdraw_delivery, M.WITHDRAW_DELIVERY_SQL),
     (K.data_quality_scorecard, D.DATA_QUALITY_SCORECARD_SQL),
 ]
 
