@@ -567,3 +567,14 @@ s AS (SELECT cod_ine, period, population, lead(period) OVER w AS until, lead(pop
 y AS (SELECT *, CAST(unnest(range(period, coalesce(until, period + 1))) AS INTEGER) AS year FROM s)
 SELECT year, cod_ine, population + coalesce(CAST(reached - population AS DOUBLE) * (year - period) / (until - period), 0) AS population, year > period AS estimated FROM y
 """
+
+TRAJECTORIES_SQL = _BASE + """,
+s AS (SELECT p.*, q.population AS prev FROM pop p JOIN seq USING (period) LEFT JOIN pop q ON q.cod_ine = p.cod_ine AND q.period = seq.previous_period),
+f AS (SELECT cod_ine, prov_code, CAST(count(*) AS INTEGER) AS periods, arg_min(population, period) AS first_population, arg_max(population, period) AS last_population,
+             (arg_max(population, period) - arg_min(population, period)) / nullif(arg_min(population, period), 0) AS total_change_pct,
+             regr_slope(population, period) / nullif(avg(population), 0) AS trend_pct_per_year,
+             count(*) FILTER (population < prev) / nullif(count(prev), 0) AS falling_share
+      FROM s GROUP BY cod_ine, prov_code HAVING count(*) >= 3)
+SELECT *, CASE WHEN total_change_pct <= -0.3 AND trend_pct_per_year < 0 THEN 'emptying' WHEN trend_pct_per_year <= -0.005 THEN 'declining'
+               WHEN trend_pct_per_year >= 0.005 THEN 'growing' ELSE 'stable' END AS shape FROM f
+"""

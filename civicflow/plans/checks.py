@@ -391,3 +391,12 @@ SELECT period, cod_ine, count(DISTINCT raw_name) AS raw_spellings, count(DISTINC
        list_sort(list(DISTINCT raw_name)) AS spellings
 FROM n GROUP BY period, cod_ine HAVING count(DISTINCT raw_name) > 1
 """
+
+CENSUS_CHECK_SUITE_SQL = f"""
+WITH h AS (SELECT string_split(header, ';') AS c FROM padron_files WHERE file_name = '{NEW_FILE}'),
+r AS (
+  SELECT 'columns' AS "check", 4 - coalesce((SELECT len(list_intersect(c, ['provincia', 'municipio', 'sexo', 'total'])) FROM h), 0) AS rows, 0 AS wanted
+  UNION ALL SELECT 'changes', (SELECT count(*) FROM ({SNAPSHOT_DIFF_SQL})), 1
+  UNION ALL SELECT 'quality', (SELECT count(*) FROM ({RECONCILE_TOTALS_SQL})), 0)
+SELECT "check", rows, CASE wanted WHEN 0 THEN rows = 0 ELSE rows > 0 END AS passed FROM r
+"""

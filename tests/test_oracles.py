@@ -44,6 +44,7 @@ CASES = [
     (C.revision_changes, C.REVISION_CHANGES_SQL),
     (C.municipality_merger_impact, C.MERGER_IMPACT_SQL),
     (C.revision_effect_on_totals, C.REVISION_EFFECT_SQL),
+    (C.cluster_municipality_trajectories, C.TRAJECTORIES_SQL),
     (C.migration_balance_proxy, C.MIGRATION_BALANCE_SQL),
     (C.link_names_to_register, C.LINK_NAMES_SQL),
     (C.complete_yearly_series, C.YEARLY_SERIES_SQL),
@@ -63,6 +64,7 @@ CASES = [
     (K.snapshot_diff, K.SNAPSHOT_DIFF_SQL),
     (K.reconcile_totals, K.RECONCILE_TOTALS_SQL),
     (K.check_summary, K.CHECK_SUMMARY_SQL),
+    (K.census_check_suite, K.CENSUS_CHECK_SUITE_SQL),
     (K.latest_per_key, K.LATEST_PER_KEY_SQL),
     (K.batch_row_counts, K.BATCH_ROW_COUNTS_SQL),
     (K.require_columns, K.REQUIRE_COLUMNS_SQL),
