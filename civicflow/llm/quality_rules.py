@@ -1,7 +1,7 @@
 """Quality rules as weak supervision: rules vote, their accuracies are estimated, votes are weighed.
 
 Each rule looks at statistics of a text and says good, bad or nothing. No rule is trusted as it
-stands: expectation-maximisation over the vote patterns of the whole corpus estimates how often
+stands, and no single vote decides: expectation-maximisation over the vote patterns of the whole corpus estimates how often
 each rule speaks and is right for good and for bad texts. A text is kept if it is probably good
 given all votes. Everything runs as DataFrame expressions.
 """
@@ -9,6 +9,7 @@ given all votes. Everything runs as DataFrame expressions.
 from __future__ import annotations
 
 import math
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +18,6 @@ WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
 STEPS = 12
-#: Good texts are taken to draw a given bad vote no more often than this.
-FALSE_ALARMS = 0.001
 
 
 def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -26,35 +25,33 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
 
     ``n_words``; ``word_chars`` (characters in words); ``n_symbols``; ``n_dup_lines`` (lines with a
     word that equal an earlier one); ``n_repeat_words`` (words inside 5-word windows that occur
-    twice or more); ``n_lines``, ``n_upper``, ``n_letters``, ``n_long`` (words above 20 characters)
-    and ``n_ends`` (words that end a sentence).
+    twice or more); ``n_lines``, ``n_upper``, ``n_letters`` and ``n_ends`` (words that end a sentence).
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     words = docs.select(
         F.struct("*").alias("row"),
+        # One pass over the text for each of these, without taking it apart.
+        F.regexp_count(whole, F.lit(f"[{re.escape(SYMBOLS)}]")).cast("long").alias("n_symbols"),
+        F.length(F.regexp_replace(whole, r"[^\p{L}]+", "")).cast("long").alias("n_letters"),
+        F.regexp_count(whole, F.lit(r"\p{Lu}")).cast("long").alias("n_upper"),
+        F.regexp_count(whole, F.lit(r"[.!?](?![^\x20\x09-\x0D])")).cast("long").alias("n_ends"),
         whole.alias("whole"),
         F.regexp_extract_all(whole, F.lit(WORD), F.lit(0)).alias("words"),
         F.filter(F.split(whole, "\n", -1), lambda line: line.rlike(WORD)).alias("lines"),
     )
-    hashed = words.select(
-        "row", "words", "lines", F.array_join("words", "").alias("chars"), F.transform("words", lambda w: F.xxhash64(w)).alias("ids")
-    )
+    counted = ["n_symbols", "n_letters", "n_upper", "n_ends"]
+    hashed = words.select("row", *counted, "words", "lines", F.transform("words", lambda w: F.xxhash64(w)).alias("ids"))
     starts = F.sequence(F.lit(0), F.size("ids") - WINDOW)
     windows = F.transform(starts, lambda i: F.xxhash64(*[F.get("ids", i + k) for k in range(WINDOW)]))
     hashed = hashed.withColumn("windows", F.when(F.size("ids") >= WINDOW, windows).otherwise(F.array().cast("array<bigint>")))
-    letters = F.regexp_replace("chars", r"[^\p{L}]+", "")
     return hashed.select(
         "row",
         F.size("words").cast("long").alias("n_words"),
-        F.length("chars").cast("long").alias("word_chars"),
-        (F.length("chars") - F.length(F.translate("chars", SYMBOLS, ""))).cast("long").alias("n_symbols"),
+        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.when(F.size(F.array_distinct("windows")) == F.size("windows"), F.lit(0)).otherwise(_covered("windows")).cast("long").alias("n_repeat_words"),
         F.size("lines").cast("long").alias("n_lines"),
-        F.length(letters).cast("long").alias("n_letters"),
-        F.length(F.regexp_replace(letters, r"[^\p{Lu}]+", "")).cast("long").alias("n_upper"),
-        F.size(F.filter("words", lambda w: F.length(w) > 20)).cast("long").alias("n_long"),
-        F.size(F.filter("words", lambda w: w.rlike(r"[.!?]$"))).cast("long").alias("n_ends"),
+        *counted,
     )
 
 
@@ -75,18 +72,18 @@ def _covered(windows: str) -> Column:
 def votes() -> dict[str, Column]:
     """The rules by name: 1 says good, 0 says bad, NULL abstains.
 
-    Most rules look for one fault, whose absence says little; those never say good.
+    Each looks at one quality, in which most good texts are alike and one kind of bad text is not.
     """
     words = F.greatest(F.col("n_words"), F.lit(1))
     letters = F.greatest(F.col("n_letters"), F.lit(1))
-    length, ends = F.col("word_chars") / words, F.col("n_ends") / words
+    length, spelled, ends = F.col("word_chars") / words, F.col("n_letters") / F.greatest("word_chars", F.lit(1)), F.col("n_ends") / words
     return {
-        "symbols": F.when(F.col("n_symbols") > 0.1 * words, 0),
-        "capitals": F.when(F.col("n_upper") > 0.3 * letters, 0),
-        "repetition": F.when(F.col("n_repeat_words") > 0.2 * words, 0),
+        "symbols": F.when(F.col("n_symbols") < 0.01 * words, 1).when(F.col("n_symbols") > 0.1 * words, 0),
+        "capitals": F.when(F.col("n_upper") < 0.1 * letters, 1).when(F.col("n_upper") > 0.3 * letters, 0),
+        "repetition": F.when(F.col("n_repeat_words") < 0.1 * words, 1).when(F.col("n_repeat_words") > 0.3 * words, 0),
         "lines": F.when(F.col("n_dup_lines") > 0.3 * F.col("n_lines"), 0),
-        "word_length": F.when(~length.between(2, 14), 0),
-        "letters": F.when(F.col("n_letters") < 0.65 * F.col("word_chars"), 0),
+        "word_length": F.when(length.between(4, 6.5), 1).when(~length.between(3, 9), 0),
+        "letters": F.when(spelled > 0.93, 1).when(spelled < 0.8, 0),
         "sentences": F.when(ends.between(0.02, 0.3), 1).when((ends < 0.005) | (ends > 0.5), 0),
     }
 
@@ -95,8 +92,8 @@ def estimate_accuracies(patterns: DataFrame, rules: list[str], steps: int = STEP
     """Share of good texts, and per rule the chance of each vote among good and bad texts.
 
     ``patterns`` has one row per combination of votes with its ``count``, so there are at most
-    3 ** rules rows, however large the corpus. It starts from texts being bad if any rule says so;
-    every step reads one row of sums.
+    3 ** rules rows, however large the corpus. It starts from texts being bad if any rule says so,
+    and every step reads one row of sums. How much a vote weighs is left to the estimates alone.
     """
     total = F.sum("count")
     good = F.when(F.least(*rules) == 0, 0.1).otherwise(0.9)
@@ -115,7 +112,6 @@ def estimate_accuracies(patterns: DataFrame, rules: list[str], steps: int = STEP
             said = {v: (row[f"{r}_{v}_good"] + 1, row[f"{r}_{v}_all"] - row[f"{r}_{v}_good"] + 1) for v in (0, 1)}
             both = row["good"] + 3, row["all"] - row["good"] + 3
             chances[r] = {v: (g / both[0], b / both[1]) for v, (g, b) in said.items()}
-            chances[r][0] = (min(chances[r][0][0], FALSE_ALARMS), chances[r][0][1])
             chances[r][None] = tuple(1 - chances[r][0][k] - chances[r][1][k] for k in (0, 1))
         good = posterior(prior, chances)
     return prior, chances
