@@ -11,7 +11,8 @@ strings mostly share theirs. A stretch of strings that share a gram is one entry
    (Spark samples the splitters) and sorted, and each run of equal grams is compared string by
    string, also where it crosses from one batch to the next.
 4. A gram with very many stretches, such as a common short passage, would make too long a run. Its
-   strings are counted by their hashes instead, which spreads them over all tasks.
+   stretches are divided by longer grams and go through steps 1 to 3 again, until no run is too long.
+   What surrounds a passage differs, so most of them drop out at once.
 """
 
 from __future__ import annotations
@@ -24,11 +25,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from civicflow.llm.buffers import RangeHashes, mix, row_groups, text_bytes
+from civicflow.llm.buffers import RangeHashes, frugal, mix, row_groups, text_bytes
+from civicflow.session import broadcast_if_small
 
 #: Low bits of a selection that hold the place; ties go to the first place, which copies share.
 PLACE_BITS = np.uint64(31)
-#: Strings of grams with more stretches than this are counted one by one.
+#: Stretches of one gram that a task compares at once; those of more common grams are divided first.
 LONGEST_RUN = 1_000
 
 
@@ -40,12 +42,16 @@ def _least_ahead(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - (width - span)], values[width - span :])
 
 
-def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Text number, gram, hash, first and last start of every stretch of strings that share a gram."""
+def grams_of(length: int) -> list[int]:
+    """Sizes of the grams that divide strings of ``length`` bytes; the last is the string itself."""
+    return sorted({max(1, length // 4), max(1, length * 3 // 4), max(1, length * 15 // 16), length})
+
+
+def stretches(data: np.ndarray, offsets: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, ...]:
+    """Text number, gram, hash, first and last start of every stretch of strings that share a gram of ``gram`` bytes."""
     data, offsets = data[offsets[0] : offsets[-1]], offsets - offsets[0]
     if len(data) < length:
         return tuple(np.zeros(0, t) for t in (np.int64, np.uint64, np.uint64, np.int64, np.int64))
-    gram = max(1, length // 4)
     hashes = RangeHashes(data)
     grams = hashes.sliding(gram)
     places = np.arange(len(grams), dtype=np.uint64)
@@ -73,17 +79,18 @@ def _strings(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nda
     return rows, inner, RangeHashes(data[offsets[0] : offsets[-1]]).of(places, places + length)
 
 
-def _single_strings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """One row for each string of each stretch; gram and hash together are its 128-bit key."""
+def _divided(batches: Iterator[pa.RecordBatch], length: int, gram: int) -> Iterator[pa.RecordBatch]:
+    """Stretches divided into those that share a longer gram too, each with its bytes."""
     for batch in batches:
         data, offsets = text_bytes_of_binary(pa.chunked_array([batch.column("bytes")]))
-        first = batch.column("first").to_numpy()
+        begin, held = batch.column("first").to_numpy(), memoryview(data)
         for a, b in row_groups(offsets):
-            rows, inner, strings = _strings(data, offsets[a : b + 1], length)
-            at = pa.array(rows + a)
-            columns = [batch.column(name).take(at) for name in ("text_id", "gram", "n")]
-            columns += [pa.array(strings.view(np.int64)), pa.array(first[rows + a] + inner, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["text_id", "gram", "n", "string", "first"])
+            row, grams, whole, first, last = stretches(data, offsets[a : b + 1], length, gram)
+            row, low = row + a, offsets[row + a] + first
+            parts = [bytes(held[i:j]) for i, j in zip(low.tolist(), (low + last - first + length).tolist())]
+            columns = [batch.column(name).take(pa.array(row)) for name in ("text_id", "n")]
+            columns += [pa.array(x.view(np.int64)) for x in (grams, whole, begin[row] + first, begin[row] + last)]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(parts, pa.binary())], ["text_id", "n", "gram", "whole", "first", "last", "bytes"])
 
 
 def _repeats_in_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -144,41 +151,65 @@ def repeated_starts(texts: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             data, offsets = text_bytes(batch.column("text"))
             for a, b in row_groups(offsets):
-                text, gram, whole, first, last = stretches(data, offsets[a : b + 1], length)
+                text, gram, whole, first, last = stretches(data, offsets[a : b + 1], length, size)
                 ids = batch.column("text_id").take(pa.array(text + a))
                 rest = [pa.array(x.view(np.int64)) for x in (gram, whole, first, last)]
                 yield pa.RecordBatch.from_arrays([ids, *rest], ["text_id", "gram", "whole", "first", "last"])
 
-    entries = texts.mapInArrow(described, "text_id binary, gram long, whole long, first long, last long")
+    size, *longer = grams_of(length)
+    entries = texts.mapInArrow(frugal(described), "text_id binary, gram long, whole long, first long, last long")
     entries = entries.withColumns({"first": F.col("first").cast("int"), "last": F.col("last").cast("int")}).checkpoint()
-    grams = entries.groupBy("gram").agg(F.count("*").alias("n"), (F.min("whole") != F.max("whole")).alias("mixed"))
-    grams = grams.filter("n > 1").select("gram", "mixed", (F.col("n") > LONGEST_RUN).alias("crowded"))
-    repeated = entries.join(grams, "gram").checkpoint()
-    kinds = repeated.groupBy("gram", "whole", "mixed", "crowded").agg(
-        F.count("*").alias("n"), F.first(F.struct("text_id", "first", "last")).alias("one")
-    ).checkpoint()
-    copies = kinds.filter("n > 1").select(F.col("gram").alias("g"), F.col("whole").alias("w"))
-    copied = repeated.join(copies, (F.col("gram") == F.col("g")) & (F.col("whole") == F.col("w")), "left_semi")
+    repeated, kinds = _repeated(entries, F.struct("text_id", "first", "last"))
+    spans = _copied(repeated, kinds).select("text_id", "first", "last")
 
     wanted = kinds.filter("mixed").select("one.text_id", F.struct("gram", "n", "crowded", "one.first", "one.last").alias("entry"))
     wanted = wanted.groupBy("text_id").agg(F.collect_list("entry").alias("entries"))
     sources = texts.join(wanted.select("text_id"), "text_id", "left_semi").dropDuplicates(["text_id"])
-    size = F.col("entry.last") - F.col("entry.first") + length
+    width = F.col("entry.last") - F.col("entry.first") + length
     cut = sources.select("text_id", F.col("text").cast("binary").alias("text")).join(wanted, "text_id")
     cut = cut.select("text_id", "text", F.explode("entries").alias("entry")).select(
         "text_id", "entry.gram", "entry.crowded", F.col("entry.n").alias("n"), F.col("entry.first").cast("long").alias("first"),
-        F.substring("text", F.col("entry.first") + 1, size).alias("bytes"),
-    )
-    runs = cut.filter("NOT crowded").repartitionByRange("gram").sortWithinPartitions("gram")
-    partly = runs.mapInArrow(lambda b: _repeats_in_runs(b, length), "text_id binary, first long, last long")
-    single = cut.filter("crowded").mapInArrow(
-        lambda b: _single_strings(b, length), "text_id binary, gram long, n long, string long, first long"
+        F.substring("text", F.col("entry.first") + 1, width).alias("bytes"),
     )
-    again = single.groupBy("gram", "string").agg(F.count("*").alias("times")).filter("times > 1").drop("times")
-    # Stretches with whole copies are known to repeat.
-    crowded = single.filter("n = 1").join(again, ["gram", "string"], "left_semi").select("text_id", "first", F.col("first").alias("last"))
-    spans = copied.select("text_id", "first", "last").union(partly).union(crowded)
-    return spans.groupBy("text_id").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
+    # Stretches with whole copies are known to repeat; the others learn it here.
+    runs = cut.filter("NOT crowded").drop("crowded")
+    crowded = cut.filter("crowded").checkpoint()
+    while not crowded.isEmpty():
+        gram = longer.pop(0)
+        parts = crowded.mapInArrow(
+            lambda b, gram=gram: _divided(b, length, gram), "text_id binary, n long, gram long, whole long, first long, last long, bytes binary"
+        ).checkpoint()
+        repeated, kinds = _repeated(parts, F.struct("text_id", "first", "bytes", F.col("n").alias("before")))
+        spans = spans.union(_copied(repeated, kinds).filter("n = 1").select("text_id", "first", "last"))
+        cut = kinds.filter("mixed").select(
+            "one.text_id", "gram", "crowded", F.greatest("n", "one.before").alias("n"), "one.first", "one.bytes"
+        ).checkpoint()
+        runs = runs.union(cut.filter("NOT crowded").select(runs.columns))
+        crowded = cut.filter("crowded")
+    runs = runs.repartitionByRange("gram").sortWithinPartitions("gram")
+    partly = runs.mapInArrow(frugal(lambda b: _repeats_in_runs(b, length)), "text_id binary, first long, last long")
+    return spans.union(partly).groupBy("text_id").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
+
+
+def _repeated(entries: DataFrame, one: Column) -> tuple[DataFrame, DataFrame]:
+    """The stretches whose gram occurs more than once, and their kinds: equal ones counted, with one of them.
+
+    ``mixed`` marks grams with different stretches, ``crowded`` those with too many for one task. There
+    are few of the latter, so their stretches stay where they are.
+    """
+    grams = entries.groupBy("gram").agg(F.count("*").alias("n"), (F.min("whole") != F.max("whole")).alias("mixed"))
+    grams = grams.filter("n > 1").select("gram", "mixed", (F.col("n") > LONGEST_RUN).alias("crowded")).checkpoint()
+    common = broadcast_if_small(grams.filter("crowded"))
+    others = entries.join(common.select("gram"), "gram", "left_anti").join(grams.filter("NOT crowded"), "gram")
+    repeated = entries.join(common, "gram").unionByName(others).checkpoint()
+    kinds = repeated.groupBy("gram", "whole", "mixed", "crowded").agg(F.count("*").alias("n"), F.first(one).alias("one"))
+    return repeated, kinds.checkpoint()
+
+
+def _copied(repeated: DataFrame, kinds: DataFrame) -> DataFrame:
+    """Stretches that occur elsewhere as a whole."""
+    copies = kinds.filter("n > 1").select(F.col("gram").alias("g"), F.col("whole").alias("w"))
+    return repeated.join(copies, (F.col("gram") == F.col("g")) & (F.col("whole") == F.col("w")), "left_semi")
 
 
 def _whole_characters(data: bytes, first: int, last: int) -> tuple[int, int]:
