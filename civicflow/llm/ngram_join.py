@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicflow.llm.buffers import RangeHashes, mix, row_groups, text_bytes
+from civicflow.llm.buffers import RangeHashes, frugal, mix, row_groups, text_bytes
 from civicflow.llm.components import connected_components
 from civicflow.session import broadcast_if_small
 
@@ -196,7 +196,7 @@ def _hashes(kept: bytes) -> np.ndarray:
 def _sets(texts: DataFrame, ids: DataFrame) -> DataFrame:
     """(id, grams): the sets of the texts that ``ids`` names."""
     ids = broadcast_if_small(ids.distinct())
-    return texts.join(ids, "id", "left_semi").mapInArrow(_grams, "id long, grams binary").checkpoint()
+    return texts.join(ids, "id", "left_semi").mapInArrow(frugal(_grams), "id long, grams binary").checkpoint()
 
 
 def _similar(pairs: DataFrame, described: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -238,7 +238,7 @@ def join_similar(docs: DataFrame, percent: int = 80, key: str = "doc_id", text:
     """
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     described = texts.mapInArrow(
-        _describe, "id long, size long, sums binary, point binary, buckets array<long>"
+        frugal(_describe), "id long, size long, sums binary, point binary, buckets array<long>"
     ).checkpoint()
     filled = described.filter("size > 0 AND id IS NOT NULL")
     heads = filled.groupBy("sums", "size").agg(F.min("id").alias("head")).checkpoint()

@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicflow.llm.buffers import row_groups, text_bytes
+from civicflow.llm.buffers import frugal, row_groups, text_bytes
 from civicflow.llm.token_ids import token_ids
 
 #: Columns of a piece: its example's number, first id, number of ids, ids without loss at the example's start.
@@ -162,4 +162,4 @@ def pack(
             yield rows(cut_to_powers_of_two(left))
 
     schema = f"key {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
-    return docs.select(*columns).mapInArrow(packed, schema).withColumnRenamed("key", key)
+    return docs.select(*columns).mapInArrow(frugal(packed), schema).withColumnRenamed("key", key)

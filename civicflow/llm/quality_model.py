@@ -7,6 +7,7 @@ probability that follows from the difference of the two log densities.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from civicflow.llm.buffers import RangeHashes, row_groups, text_bytes
+from civicflow.llm.buffers import RangeHashes, frugal, row_groups, text_bytes
 
 SHRINKAGE = 0.1
 #: Added to every variance: a statistic that never varied in a class must not decide alone.
@@ -142,17 +143,24 @@ def fit(labelled: DataFrame, features: str = "features", label: str = "label") -
 
 
 @F.arrow_udf(T.ArrayType(T.DoubleType()))
-def feature_column(text: pa.Array) -> pa.Array:
-    rows = _in_groups(text, lambda features: features)
-    return pa.array(list(rows), pa.list_(pa.float64()))
+def feature_column(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def found(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for text in columns:
+            yield pa.array(list(_in_groups(text, lambda features: features)), pa.list_(pa.float64()))
+
+    yield from frugal(found)(texts)
 
 
 def score_column(model: Discriminant, text: Column) -> Column:
     """Probability that a text has label 1."""
 
+    def found(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in columns:
+            yield pa.array(_in_groups(column, model.scores), pa.float64())
+
     @F.arrow_udf("double")
-    def scores(column: pa.Array) -> pa.Array:
-        return pa.array(_in_groups(column, model.scores), pa.float64())
+    def scores(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from frugal(found)(columns)
 
     return scores(text)
 

@@ -13,8 +13,8 @@ from civicflow.llm.token_counts import SPLIT_PATTERN, byte_letters
 MARKS = punctuation.encode()
 _LETTERS = dict(enumerate(byte_letters()))
 
-#: A worker forgets its known words beyond this many, which bounds its memory.
-MAX_WORDS = 450_000
+#: Words that a worker remembers: this many used lately, and at most as many from before them.
+RECENT_WORDS = 200_000
 LONGEST_KNOWN = 64
 
 
@@ -29,39 +29,50 @@ class TokenIds(dict):
         from tokenizers import Tokenizer
 
         super().__init__()
+        self._before: dict[bytes, bytes] = {}
         self._tokenizer = Tokenizer.from_file(path)
         self._model = self._tokenizer.model
         self._specials = [t.content.encode() for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = json.dumps(SPLIT_PATTERN) in json.dumps(json.loads(self._tokenizer.to_str())["pre_tokenizer"])
+        self._by_word = json.dumps(SPLIT_PATTERN) in json.dumps(json.loads(self._tokenizer.pre_tokenizer.__getstate__()))
 
     def _encode(self, text: str) -> bytes:
         return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, word: bytes) -> bytes:
-        stem = word.rstrip(MARKS)
-        text = stem.decode()
+        ids = self._before.get(word)
+        if ids is None:
+            stem = word.rstrip(MARKS)
+            if stem != word and b"|>" not in word and (stem[-1:].isalpha() or stem.decode()[-1:].lower().isalpha()):
+                return self[stem] + self[word[len(stem) :]]  # a run of letters ends before a mark
+            ids = self._new(word)
+        if len(word) <= LONGEST_KNOWN:
+            self[word] = ids
+        return ids
+
+    def _new(self, word: bytes) -> bytes:
+        text = word.decode()
         if any(special in word for special in self._specials):
-            ids = self._encode(word.decode())
-        elif stem != word and text[-1:].lower().isalpha():
-            ids = self[stem] + self[word[len(stem) :]]  # a run of letters ends before a mark
+            ids = self._encode(text)
         elif text.isalpha() and (text := text.lower() if text.isascii() else text).islower() and is_normalized("NFC", text):
             # One run of lower-case letters needs no normalising and splitting.
             letters = text if text.isascii() else text.encode().decode("latin-1").translate(_LETTERS)
             ids = array("I", [t.id for t in self._model.tokenize(letters)]).tobytes()
         else:
-            ids = self._encode(word.decode())
-        if len(word) <= LONGEST_KNOWN:
-            self[word] = ids
+            ids = self._encode(text)
         return ids
 
     def of(self, text: bytes) -> bytes:
         """The ids of one text in UTF-8, without begin, end or padding tokens."""
         if not self._by_word:
             return self._encode(text.decode())
-        if len(self) > MAX_WORDS:
+        if len(self) > RECENT_WORDS:
+            # Words not used since the last time are forgotten.
+            self._before = dict(self)
             self.clear()
+        if b"<|" not in text:
+            text = text.lower()  # A-Z alone; special tokens tell upper from lower case
         return b"".join(map(self.__getitem__, text.split()))
 
 
