@@ -64,7 +64,9 @@ class _Remembered(dict):
 
     def __missing__(self, word: str) -> int:
         self[word] = len(self.rows)
-        self.rows.append(self.model.word(word))
+        # The pattern also takes signs such as ² for letters; they part words as in training.
+        parts = [word] if word.isalpha() else "".join(c if c.isalpha() else " " for c in word).split()
+        self.rows.append(sum(map(self.model.word, parts), np.zeros(len(self.model.languages))))
         return self[word]
 
 
@@ -138,7 +140,7 @@ def detect_language(docs: DataFrame, model: LanguageModel, text: str = "text") -
         known, out = _remembered(shared), []
         for value in column:
             found = LETTERS.findall(value.lower()) if value and languages else []
-            if not found:
+            if not any(map(str.isalpha, found)) and not any(c.isalpha() for run in found for c in run):
                 out.append((UNKNOWN, 0.0))
                 continue
             if len(known) > REMEMBERED:

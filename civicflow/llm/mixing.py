@@ -58,8 +58,8 @@ def mix(
     missing there are not taken. Returns ``row`` (the input row, whatever
     its columns), ``size`` in words, ``source_size``, ``target`` and ``repeats``. Which documents
     enter once more depends on their key and text and on ``seed`` alone, so reruns agree and
-    repeated rows share their fate. Documents without words are taken like the others of their
-    source's whole repetitions. No rows give no rows.
+    repeated rows share their fate. Documents without words are taken as often as every document of
+    their source is. No rows give no rows.
     """
     chance = F.xxhash64(F.lit(seed), F.col(key), F.col(text))
     sized = docs.select(
@@ -91,7 +91,7 @@ def mix(
         "size",
         F.coalesce("source_size", "size").alias("source_size"),
         F.coalesce("target", F.lit(0.0)).alias("target"),
-        F.coalesce(F.col("whole") + F.coalesce(again, F.lit(False)).cast("int"), F.lit(0)).cast("int").alias("repeats"),
+        F.coalesce(F.col("whole") + F.coalesce(again & (F.col("size") > 0), F.lit(False)).cast("int"), F.lit(0)).cast("int").alias("repeats"),
     )
 
 

@@ -33,3 +33,10 @@ def test_cuts_inside_characters_keep_the_rest(spark):
     found = corpus_pipeline.cut_repeated_passages(spark, docs, "").orderBy("doc_id").collect()
     assert [r.text for r in found] == ["one \ufffd  first", "two  second", "alone"]
     assert [r.n_chars for r in found] == [len(r.text) for r in found]
+
+
+def test_texts_that_share_an_id_both_stay(spark):
+    texts = [(1, "a b c d e f g h"), (1, "i j k l m n o p"), (None, "q r s t u v"), (None, "q r s t u v"), (2, "a b c d e f g h"), (3, None)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    found = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert sorted((r.text or "")[:1] for r in found.collect()) == ["", "a", "i", "q"]

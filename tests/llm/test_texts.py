@@ -194,3 +194,31 @@ def test_turns_without_an_id_leave_conversations_alone(spark):
     hi, hello = "<|im_start|>user\nhi<|im_end|>\n", "<|im_start|>assistant\nhello<|im_end|>\n"
     found = sorted(map(tuple, format_conversations(frame).collect()), key=str)
     assert found == [(1, 1, 1, hi), (None, 1, 1, hi), (None, 1, 2, hello)]
+
+
+def test_signs_are_no_letters(spark):
+    model = learn(spark.createDataFrame([("aa", "tere mina"), ("bb", "wxyz qwop")], "lang string, text string"))
+    tests = spark.createDataFrame([("12 ½", "und"), ("²", "und"), ("²tere½mina", "aa"), ("_1_", "und")], "text string, want string")
+    assert detect_language(tests, model).filter("lang_pred != row.want").count() == 0
+
+
+def test_no_document_is_taken_more_often_than_allowed(spark):
+    docs = spark.createDataFrame([(i, "" if i % 3 else "a b c", "s" if i % 2 else "t") for i in range(60)], "doc_id long, text string, source string")
+    weights = spark.createDataFrame([("s", 1.0), ("t", 1000.0)], "source string, weight double")
+    assert mix(docs, weights).filter("repeats > 2").count() == 0
+
+
+def test_one_weak_vote_does_not_decide(spark):
+    """Made-up texts: nearly all good ones repeat no line, some do; bad ones are made of signs and capitals."""
+    rng = random.Random(4)
+
+    def line():
+        return " ".join("".join(rng.choice("abcdefghij") for _ in range(rng.randrange(3, 8))) for _ in range(14)).capitalize() + "."
+
+    good = ["\n".join(line() for _ in range(8)) for _ in range(300)]
+    repeated = ["\n".join([*(line() for _ in range(6)), *["Go on. See you."] * 5]) for _ in range(9)]
+    bad = [" ".join(f"{w.upper()}### $$$" for w in line().split()) for _ in range(60)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(good + repeated + bad)], "doc_id long, text string")
+    found = {r.doc_id: r for r in vote_on_quality(docs).collect()}
+    assert all(found[i].lines == 0 and found[i].kept for i in range(300, 309))
+    assert all(found[i].kept for i in range(300)) and not any(found[i].kept for i in range(309, 369))
