@@ -31,15 +31,20 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates; rows without an id stay."""
-    similar = join_similar(docs)
-    dropped = similar.filter("doc_id != component_id").select("doc_id").distinct()
-    known = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
-    return known.filter("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).union(known.filter("doc_id IS NULL"))
+    """One document of each group of near-duplicates, whatever the documents' own ids.
+
+    Rows get numbers of their own, which are stored before use, so that they stay the same.
+    """
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).checkpoint()
+    similar = join_similar(rows.select("row", "doc.text"), key="row")
+    return rows.join(similar.filter("row = component_id").select("row"), "row", "left_semi").select("doc.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without the passages that other documents share; those left empty go."""
+    """Documents without the passages that other documents share; those left empty go.
+
+    A shared passage is taken for boilerplate: it goes from every document that has it.
+    """
     found = remove_repeats(docs, PASSAGE_BYTES, characters=True)
     text = F.when(F.col("n_removed") == 0, F.col("row.text")).otherwise(F.col("kept").cast("string"))
     changed = found.select("row.*", text.alias("new text"), F.col("n_removed").alias("bytes removed"))
