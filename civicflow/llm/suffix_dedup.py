@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from civicflow.llm.buffers import RangeHashes, frugal, mix, row_groups, text_bytes
-from civicflow.session import broadcast_if_small
 
 #: Low bits of a selection that hold the place; ties go to the first place, which copies share.
 PLACE_BITS = np.uint64(31)
@@ -170,10 +169,10 @@ def repeated_starts(texts: DataFrame, length: int) -> DataFrame:
     cut = cut.select("text_id", "text", F.explode("entries").alias("entry")).select(
         "text_id", "entry.gram", "entry.crowded", F.col("entry.n").alias("n"), F.col("entry.first").cast("long").alias("first"),
         F.substring("text", F.col("entry.first") + 1, width).alias("bytes"),
-    )
+    ).checkpoint()
     # Stretches with whole copies are known to repeat; the others learn it here.
     runs = cut.filter("NOT crowded").drop("crowded")
-    crowded = cut.filter("crowded").checkpoint()
+    crowded = cut.filter("crowded")
     while not crowded.isEmpty():
         gram = longer.pop(0)
         parts = crowded.mapInArrow(
@@ -194,14 +193,11 @@ def repeated_starts(texts: DataFrame, length: int) -> DataFrame:
 def _repeated(entries: DataFrame, one: Column) -> tuple[DataFrame, DataFrame]:
     """The stretches whose gram occurs more than once, and their kinds: equal ones counted, with one of them.
 
-    ``mixed`` marks grams with different stretches, ``crowded`` those with too many for one task. There
-    are few of the latter, so their stretches stay where they are.
+    ``mixed`` marks grams with different stretches, ``crowded`` those with too many for one task.
     """
-    grams = entries.groupBy("gram").agg(F.count("*").alias("n"), (F.min("whole") != F.max("whole")).alias("mixed"))
-    grams = grams.filter("n > 1").select("gram", "mixed", (F.col("n") > LONGEST_RUN).alias("crowded")).checkpoint()
-    common = broadcast_if_small(grams.filter("crowded"))
-    others = entries.join(common.select("gram"), "gram", "left_anti").join(grams.filter("NOT crowded"), "gram")
-    repeated = entries.join(common, "gram").unionByName(others).checkpoint()
+    grams = entries.groupBy("gram").agg(F.count("*").alias("n_gram"), (F.min("whole") != F.max("whole")).alias("mixed"))
+    grams = grams.filter("n_gram > 1").select("gram", "mixed", (F.col("n_gram") > LONGEST_RUN).alias("crowded"))
+    repeated = entries.join(grams, "gram").checkpoint()
     kinds = repeated.groupBy("gram", "whole", "mixed", "crowded").agg(F.count("*").alias("n"), F.first(one).alias("one"))
     return repeated, kinds.checkpoint()
 
