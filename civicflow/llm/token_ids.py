@@ -3,21 +3,33 @@
 from __future__ import annotations
 
 import json
+import re
 from array import array
 from functools import lru_cache
-from string import punctuation
+from string import ascii_letters, punctuation
 from unicodedata import is_normalized
 
+import numpy as np
+
 from civicflow.llm.token_counts import SPLIT_PATTERN, byte_letters
 
 MARKS = punctuation.encode()
 _LETTERS = dict(enumerate(byte_letters()))
+_IS_MARK = np.isin(np.arange(256), list(MARKS))
+_IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
 
 #: Words that a worker remembers: this many used lately, and at most as many from before them.
 RECENT_WORDS = 200_000
 LONGEST_KNOWN = 64
 
 
+def marks_apart(text: bytes) -> bytes:
+    """``text`` with a space between each ASCII letter and a mark after it, where a token ends anyway."""
+    data = np.frombuffer(text, np.uint8)
+    places = np.flatnonzero(_IS_LETTER[data[:-1]] & _IS_MARK[data[1:]]) + 1
+    return np.insert(data, places, ord(" ")).tobytes()
+
+
 class TokenIds(dict):
     """Ids as little-endian unsigned 32-bit integers; caches the ids of words.
 
@@ -32,7 +44,8 @@ class TokenIds(dict):
         self._before: dict[bytes, bytes] = {}
         self._tokenizer = Tokenizer.from_file(path)
         self._model = self._tokenizer.model
-        self._specials = [t.content.encode() for t in self._tokenizer.get_added_tokens_decoder().values()]
+        specials = [re.escape(t.content.encode()) for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._special = re.compile(b"|".join(specials) or b"(?!)").search
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = json.dumps(SPLIT_PATTERN) in json.dumps(json.loads(self._tokenizer.pre_tokenizer.__getstate__()))
@@ -43,25 +56,27 @@ class TokenIds(dict):
     def __missing__(self, word: bytes) -> bytes:
         ids = self._before.get(word)
         if ids is None:
-            stem = word.rstrip(MARKS)
-            if stem != word and b"|>" not in word and (stem[-1:].isalpha() or stem.decode()[-1:].lower().isalpha()):
-                return self[stem] + self[word[len(stem) :]]  # a run of letters ends before a mark
+            if not word.isalpha():  # true for ASCII letters alone
+                stem = word.rstrip(MARKS)
+                if stem != word and b"|>" not in word and (stem[-1:].isalpha() or stem.decode()[-1:].lower().isalpha()):
+                    return self[stem] + self[word[len(stem) :]]  # a run of letters ends before a mark
             ids = self._new(word)
         if len(word) <= LONGEST_KNOWN:
             self[word] = ids
         return ids
 
     def _new(self, word: bytes) -> bytes:
-        text = word.decode()
-        if any(special in word for special in self._specials):
-            ids = self._encode(text)
-        elif text.isalpha() and (text := text.lower() if text.isascii() else text).islower() and is_normalized("NFC", text):
-            # One run of lower-case letters needs no normalising and splitting.
-            letters = text if text.isascii() else text.encode().decode("latin-1").translate(_LETTERS)
-            ids = array("I", [t.id for t in self._model.tokenize(letters)]).tobytes()
+        if self._special(word):
+            return self._encode(word.decode())
+        if word.isalpha():
+            letters = word.lower().decode()
         else:
-            ids = self._encode(text)
-        return ids
+            text = word.decode()
+            if not (text.isalpha() and text.islower() and is_normalized("NFC", text)):
+                return self._encode(text)
+            letters = word.decode("latin-1").translate(_LETTERS)
+        # One run of lower-case letters needs no normalising and splitting.
+        return array("I", [t.id for t in self._model.tokenize(letters)]).tobytes()
 
     def of(self, text: bytes) -> bytes:
         """The ids of one text in UTF-8, without begin, end or padding tokens."""
@@ -72,7 +87,7 @@ class TokenIds(dict):
             self._before = dict(self)
             self.clear()
         if b"<|" not in text:
-            text = text.lower()  # A-Z alone; special tokens tell upper from lower case
+            text = marks_apart(text.lower())  # A-Z alone; special tokens have letters of both cases and marks
         return b"".join(map(self.__getitem__, text.split()))
 
 
