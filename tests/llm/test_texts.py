@@ -19,6 +19,7 @@ from civicflow.llm.packing import pack
 from civicflow.llm.quality_model import score_quality
 from civicflow.llm.quality_rules import text_statistics, vote_on_quality
 from civicflow.llm.token_counts import count_tokens
+from civicflow.llm.token_ids import TokenIds
 
 ODD_TEXTS = [
     None, "", " \n\t ", "a", "don't stop'sx 's ''s !'s 're 'rex 'll", "ab<|endoftext|>CD<|startoftext|><|endoftext|>, <|ENDOFTEXT|>",
@@ -57,6 +58,13 @@ def test_token_counts_equal_the_library(odd_docs, tokenizer_path):
     assert count_tokens(odd_docs.limit(0), tokenizer_path).count() == 0
 
 
+def test_ids_of_marks_beside_letters_equal_the_library(tokenizer_path):
+    # Made up for the test: contractions, runs of marks, accents that join a mark, special tokens.
+    texts = ["can't 'street x's.y", "a\u0338=\u0338b a.\u0301 e\u0301.", "End.%%% (a)b", "a.b<|endoftext|>C.d", "FOO<|EndOfText|>.x a|>b", ""]
+    found = [np.frombuffer(TokenIds(tokenizer_path).of(t.encode()), "<u4").tolist() for t in texts]
+    assert found == library_ids(tokenizer_path, texts)
+
+
 @pytest.mark.parametrize("segments", [3, 256])
 def test_packed_pieces_give_back_every_id(odd_docs, tokenizer_path, segments):
     docs = {r.doc_id: r.text for r in odd_docs.select("doc_id", "text").collect()}
