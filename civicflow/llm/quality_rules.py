@@ -57,13 +57,13 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def _covered(windows: str) -> Column:
     """Words inside the windows whose value occurs more than once, each word counted once."""
-    placed = F.array_sort(F.transform(windows, lambda w, i: F.struct(w.alias("w"), i.alias("i"))))
+    placed = F.sort_array(F.transform(windows, lambda w, i: F.struct(w.alias("w"), i.alias("i"))))
     pairs = F.zip_with(
         F.slice(placed, 1, F.size(placed) - 1),
         F.slice(placed, 2, F.size(placed) - 1),
         lambda a, b: F.when(a["w"] == b["w"], F.array(a["i"], b["i"])).otherwise(F.array().cast("array<int>")),
     )
-    starts = F.array_sort(F.array_distinct(F.flatten(pairs)))
+    starts = F.sort_array(F.array_distinct(F.flatten(pairs)))
     following = F.concat(F.slice(starts, 2, F.size(starts)), F.array(F.lit(1 << 30)))
     steps = F.zip_with(starts, following, lambda a, b: F.least(b - a, F.lit(WINDOW)))
     return F.aggregate(steps, F.lit(0), lambda total, step: total + step)
