@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+from civicflow.operators import quality
+from civicflow.operators.loads import change_feed
+from civicflow.operators.transforms import add_fields
 from civicflow.sinks import files, paths
 
 
@@ -12,3 +17,18 @@ def test_text_outputs_are_compressed_unless_told_otherwise(spark, tmp_path):
         files.write_files(rows, out, "json", "append", ["b1", "b2"], partition_by="n", options=options)
         assert all(f.endswith(ending) for f, _ in paths.data_files(spark, out))
         assert sorted(map(tuple, spark.read.schema("v string, n int").json(out).collect()), key=repr) == [("x", 1), ("y", 2), (None, 3)]
+
+
+def exchanges(df):
+    """The shuffles in the plan of ``df`` as it is before it runs, those of broadcasts not counted."""
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1].count("Exchange hashpartitioning")
+
+
+def test_repeated_keys_need_one_shuffle(spark):
+    rows = spark.createDataFrame(
+        [("f", "p", "m", "s", t) for t in ("1", "1", None)] + [("f", "p", "n", "s", "2")] * 2 + [("g", "p", "m", "s", "1"), ("f", None, "m", "s", "1")] * 2,
+        "source_file string, provincia string, municipio string, sexo string, total string")
+    report = quality.duplicate_key_report(rows)
+    assert sorted((r.source_file, r.municipio, r.rows, r.totals, r.kind) for r in report.collect()) == [
+        ("f", "m", 3, 2, "conflict"), ("f", "n", 2, 1, "repeat"), ("g", "m", 2, 1, "repeat")]
+    assert exchanges(report) == 1
