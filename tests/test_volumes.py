@@ -32,3 +32,19 @@ def test_repeated_keys_need_one_shuffle(spark):
     assert sorted((r.source_file, r.municipio, r.rows, r.totals, r.kind) for r in report.collect()) == [
         ("f", "m", 3, 2, "conflict"), ("f", "n", 2, 1, "repeat"), ("g", "m", 2, 1, "repeat")]
     assert exchanges(report) == 1
+
+
+MANIFEST = "file_name string, period string, revision int, received_at timestamp"
+ROWS = "source_file string, provincia string, municipio string, sexo string, total string"
+
+
+def test_scorecard_shuffles_rows_once(spark):
+    files_ = spark.createDataFrame([("a.csv", "2020", 0, dt.datetime(2021, 1, 1)), ("b.csv", "2021", 0, dt.datetime(2022, 1, 1))], MANIFEST)
+    register = spark.createDataFrame([("010000001", 1996, None)], "cod_ine string, alta int, baja int")
+    good = ("a.csv", "01 X", "010000001 M", "Hombres", "5")
+    rows = spark.createDataFrame([good, good, (*good[:4], "6"), ("a.csv", "01 X", "010000002 N", "Hombres", "1"),
+                                  ("a.csv", None, None, None, None), ("a.csv", None, None, None, None), (*good[:3], "?", "7")], ROWS)
+    card = quality.data_quality_scorecard(rows, files_, register)
+    assert sorted(map(tuple, card.collect())) == [("a.csv", 7, 5, 4, 1), ("b.csv", 0, 0, 0, 0)]
+    # The rows and the register by code; the sums of each file and the manifest by file.
+    assert exchanges(card) <= 4
