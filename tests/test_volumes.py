@@ -19,6 +19,16 @@ def test_text_outputs_are_compressed_unless_told_otherwise(spark, tmp_path):
         assert sorted(map(tuple, spark.read.schema("v string, n int").json(out).collect()), key=repr) == [("x", 1), ("y", 2), (None, 3)]
 
 
+def test_one_file_per_batch_and_partition_without_sorting(spark, tmp_path):
+    rows = spark.range(600).selectExpr("concat('b', id % 3) AS file_id", "id AS v", "id % 50 AS p")
+    out = f"{tmp_path}/parts"
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    files.write_files(rows, out, "json", "append", ["b0", "b1", "b2"], partition_by="p", single_file=True)
+    assert len(paths.data_files(spark, out)) == 150
+    assert sorted(r.v for r in spark.read.json(out).collect()) == list(range(600))
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
+
+
 def exchanges(df):
     """The shuffles in the plan of ``df`` as it is before it runs, those of broadcasts not counted."""
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1].count("Exchange hashpartitioning")
