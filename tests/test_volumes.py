@@ -58,3 +58,11 @@ def test_scorecard_shuffles_rows_once(spark):
     assert sorted(map(tuple, card.collect())) == [("a.csv", 7, 5, 4, 1), ("b.csv", 0, 0, 0, 0)]
     # The rows and the register by code; the sums of each file and the manifest by file.
     assert exchanges(card) <= 4
+
+
+def test_change_feed_shuffles_rows_once(spark):
+    manifest = spark.createDataFrame([("a.csv", "2020", 0, dt.datetime(2021, 1, 1)), ("b.csv", "2021", 0, dt.datetime(2022, 1, 1))], MANIFEST)
+    rows = spark.createDataFrame([("a.csv", "p", "m", "s", "1"), ("a.csv", "p", "m", "s", None), ("b.csv", "p", "m", "s", "2")], ROWS)
+    feed = change_feed(rows, manifest)
+    assert sorted((r.source_file, r.change, r.old_total, r.new_total) for r in feed.collect()) == [("a.csv", "insert", None, "1"), ("b.csv", "update", "1", "2")]
+    assert exchanges(feed) == 1
