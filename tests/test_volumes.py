@@ -66,3 +66,13 @@ def test_change_feed_shuffles_rows_once(spark):
     feed = change_feed(rows, manifest)
     assert sorted((r.source_file, r.change, r.old_total, r.new_total) for r in feed.collect()) == [("a.csv", "insert", None, "1"), ("b.csv", "update", "1", "2")]
     assert exchanges(feed) == 1
+
+
+def test_totals_of_a_batch_are_broadcast_and_keys_not_copied(spark):
+    rows = spark.createDataFrame([("a", "m", "1"), ("a", "m", "2"), ("a", None, "3"), ("a", None, "3"), ("b", "m", "4")], "file_id string, municipio string, total string")
+    out = add_fields(rows, [{"name": "n", "expression": "count(*) OVER ()"}, {"name": "k", "expression": "count(*) OVER (PARTITION BY municipio)"}])
+    assert sorted((r.file_id, r.total, r.n, r.k) for r in out.collect()) == [("a", "1", 4, 2), ("a", "2", 4, 2), ("a", "3", 4, 2), ("a", "3", 4, 2), ("b", "4", 1, 1)]
+    first = add_fields(rows, [{"name": "n", "expression": "count(*) OVER ()"}])
+    plan = first._jdf.queryExecution().toString()
+    assert "strategy=broadcast" in plan
+    assert "__wp0#" not in out._jdf.queryExecution().optimizedPlan().toString()
