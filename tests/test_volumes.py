@@ -76,3 +76,12 @@ def test_totals_of_a_batch_are_broadcast_and_keys_not_copied(spark):
     plan = first._jdf.queryExecution().toString()
     assert "strategy=broadcast" in plan
     assert "__wp0#" not in out._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_copies_are_confirmed_on_candidate_files_alone(spark):
+    manifest = spark.createDataFrame([(f"{n}.csv", "2020", 0, dt.datetime(2021, 1, i)) for i, n in enumerate("abc", 1)], MANIFEST)
+    rows = spark.createDataFrame([(f"{n}.csv", "p", "m", None, t) for n in "ab" for t in ("1", "1", None)] + [("c.csv", "p", "m", None, "1")] * 3, ROWS)
+    found = quality.duplicate_deliveries(rows, manifest)
+    assert [tuple(r) for r in found.collect()] == [("b.csv", "a.csv", 3)]
+    assert "strategy=broadcast" in found._jdf.queryExecution().toString()
+    assert "REPARTITION_BY_COL" in found._jdf.queryExecution().executedPlan().toString()
