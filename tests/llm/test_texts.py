@@ -230,3 +230,18 @@ def test_one_weak_vote_does_not_decide(spark):
     found = {r.doc_id: r for r in vote_on_quality(docs).collect()}
     assert all(found[i].lines == 0 and found[i].kept for i in range(300, 309))
     assert all(found[i].kept for i in range(300)) and not any(found[i].kept for i in range(309, 369))
+
+
+def test_scores_of_words_lie_in_one_array():
+    # Made-up counts; a group of three letters weighs a third of its logarithm.
+    counts = [("de", 0, "der", 3), ("en", 0, "the", 3), ("de", 3, "^de", 2), ("en", 3, "^th", 2), ("de", 1, "$", 3), ("en", 1, "$", 1)]
+    known = language._Remembered(language.LanguageModel(["de", "en"], counts))
+    words = ["der", "de", "²", "th²der", *(f"x{chr(97 + i % 26)}{'y' * (i // 26)}" for i in range(1100))]
+    places = [known[word] for word in words]
+    assert places == list(range(len(words))) and known.scores.shape == (2048, 2)
+    whole = np.log([3.5 / 4.5, 0.5 / 4.5])
+    group = np.log([2.5 / 3.5, 0.5 / 3.5]) / 3
+    assert np.allclose(known.scores[0], whole)
+    assert np.allclose(known.scores[1], group)
+    assert np.allclose(known.scores[2], 0)
+    assert np.allclose(known.scores[3], group[::-1] + whole)
