@@ -7,6 +7,7 @@ import datetime as dt
 from civicflow.operators import quality
 from civicflow.operators.loads import change_feed
 from civicflow.operators.transforms import add_fields
+from civicflow.plans import delivery
 from civicflow.sinks import files, paths
 
 
@@ -85,3 +86,21 @@ def test_copies_are_confirmed_on_candidate_files_alone(spark):
     assert [tuple(r) for r in found.collect()] == [("b.csv", "a.csv", 3)]
     assert "strategy=broadcast" in found._jdf.queryExecution().toString()
     assert "REPARTITION_BY_COL" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_judged_rows_are_written_without_sorting(spark, tmp_path, monkeypatch):
+    listed = spark.createDataFrame([("a.csv", "2020", 0, dt.datetime(2021, 1, 1))], MANIFEST)
+    register = spark.createDataFrame([("010000001", "1990", None)], "cod_ine string, alta string, baja string")
+    rows = spark.createDataFrame([("a.csv", "01 X", "010000001 M", "Hombres", t) for t in ("5", "?", "5")], ROWS)
+    writer, files_open = type(rows.write), []
+    real = writer.parquet
+
+    def parquet(self, *args, **options):
+        files_open.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        return real(self, *args, **options)
+
+    monkeypatch.setattr(writer, "parquet", parquet)
+    folders = delivery.quarantine_rows(rows, listed, register, f"{tmp_path}/out")
+    assert files_open[0] == 2
+    assert [r.total for r in spark.read.parquet(folders["clean"]).collect()] == ["5", "5"]
+    assert [(r.total, r.reason) for r in spark.read.parquet(folders["quarantine"]).collect()] == [("?", "bad_total")]
