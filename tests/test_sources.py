@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import math
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from civicflow.plans import census
 from civicflow.session import fresh_dir
-from civicflow.sources.files import ConflictingTypes, MissingColumns, MissingInput, read_file, read_periods
+from civicflow.sources.files import ConflictingTypes, MissingColumns, MissingInput, header_names, read_file, read_periods
 
 OPTS = {"header": "true", "sep": ";"}
 
@@ -106,3 +107,14 @@ def test_approx_quartiles_within_rank_tolerance(spark, small_dir):
             exact_rank = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert ranks and min(abs(rk - exact_rank) for rk in ranks) <= tol
+
+
+def test_compressed_deliveries_are_read_like_plain_ones(spark, tmp_path):
+    with gzip.open(tmp_path / "poblacion2024 (1).csv.gz", "wt") as out:
+        out.write("municipio;provincia\nAlba;Norte\n")
+    (tmp_path / "poblacion2025.csv").write_text("provincia;municipio\nSur;Brezo\n")
+    ds = read_periods(spark, f"{tmp_path}/poblacion{{{{ year }}}}*.csv*", ["2024", "2025"], "csv", OPTS, provenance=True)
+    assert ds.batch_ids == ["poblacion2024 (1)", "poblacion2025"]
+    found = ds.df.select("file_id", "file_name", "provincia", "municipio").collect()
+    assert sorted(map(tuple, found)) == [("poblacion2024 (1)", "poblacion2024 (1).csv", "Norte", "Alba"), ("poblacion2025", "poblacion2025.csv", "Sur", "Brezo")]
+    assert header_names(spark, f"{tmp_path}/poblacion2024 (1).csv.gz", OPTS) == ["municipio", "provincia"]
