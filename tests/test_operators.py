@@ -273,6 +273,21 @@ def test_compaction_threshold_and_clustering(spark):
     assert len(paths.data_files(spark, path)) < 40
 
 
+def test_compaction_limits_the_rows_of_a_file(spark, monkeypatch):
+    monkeypatch.setattr(tables, "TARGET_FILE_ROWS", 500)
+    # Named without a file system, in a folder whose name has an underscore.
+    path = f"{_table(spark, 'many').removeprefix('file://')}/stored_rows"
+    df = spark.createDataFrame([(f"p{i % 7}", f"m{i % 53:03d}", "Hombres", str(i)) for i in range(3000)], ROW)
+    df.repartition(40).write.parquet(path)
+    assert tables.compact_if_needed(spark, path, ["provincia", "municipio"], threshold=39)
+    back = tables.read_table(spark, path)
+    assert rows_of(back) == rows_of(df)
+    places = [(r.file, r.provincia, r.municipio) for r in back.select(F.col("_metadata.file_name").alias("file"), "provincia", "municipio").collect()]
+    assert len({file for file, _, _ in places}) == 6
+    # The rows of a key lie together.
+    assert sum(a != b for a, b in zip(places, places[1:])) == 7 * 53 - 1
+
+
 def test_require_columns_header_checks(spark):
     df = spark.createDataFrame([("provincia;municipio;sexo;total",), ("municipio;provincia;sexo;total;notas",), ("provincia;sexo",)], "header string")
     out = df.select(*checks.require_columns(F.split("header", ";"))).collect()
