@@ -85,6 +85,21 @@ def test_common_short_passages_are_not_gathered(spark, monkeypatch):
     assert longest.value == 0
 
 
+def test_lines_repeated_within_texts_are_one_entry(spark, monkeypatch):
+    entries, repeated = [], suffix_dedup._repeated
+
+    def watched(found, one):
+        entries.append(found.count())
+        return repeated(found, one)
+
+    monkeypatch.setattr(suffix_dedup, "_repeated", watched)
+    texts = [f"{i} begins. " + "The very same line again. " * 200 + f"And {i} ends." for i in range(20)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = remove_repeats(frame, 40).selectExpr("row.doc_id", "n_removed", "n_spans", "kept").orderBy("doc_id").collect()
+    assert [(r.n_removed, r.n_spans, bytes(r.kept)) for r in found] == list(covered([t.encode() for t in texts], 40))
+    assert entries[0] < 20 * 20
+
+
 def test_ngram_groups_equal_brute_force(spark):
     rng = random.Random(8)
     words = [f"w{i}" for i in range(300)]
